@@ -352,3 +352,15 @@ def lifecycle_claim_incidence(
         "warranty_claim_rate", pct(F.col("sales_with_warranty_claims"), F.col("total_sales"))
     )
     return out.orderBy(stage_order(F.col("lifecycle_stage"), labels))
+
+
+@reads_tables
+def store_units_since(tables: RetailTables, *, since: str = "2023-01-01") -> DataFrame:
+    """Units per store id (as stored) over sales dated on or after `since`.
+
+    The date predicate is a literal, so it reaches the Parquet scan (and, on
+    a year-partitioned layout, prunes whole partitions).
+    """
+    recent = tables.sales.where(F.col("sale_date") >= F.lit(since).cast("date"))
+    out = recent.groupBy("store_id").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    return out.orderBy(F.asc_nulls_last("store_id"))

@@ -232,3 +232,35 @@ def row_check(name: str, tables: RetailTables, *, as_of=None) -> DataFrame:
     if name == "dq_future_sales":
         return fn(tables, as_of=as_of)
     return fn(tables)
+
+
+def sales_variants(tables: RetailTables) -> DataFrame:
+    """Per sale_id: the smallest and largest full row (null-safe) and the row count.
+
+    Min and max aggregate on the map side, so a group of copies collapses
+    before the shuffle. A sale_id whose smallest and largest rows are equal
+    has only identical rows.
+    """
+    row = F.struct(*[F.col(c) for c in tables.sales.columns])
+    return tables.sales.groupBy("sale_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+
+
+@reads_tables
+def deduplicate_sales(tables: RetailTables, *, output: str | None = None) -> DataFrame:
+    """A sales table with one row per sale_id; ids whose rows disagree go to a quarantine.
+
+    Writes `<output>/sales` (exact repeats collapsed to one row) and
+    `<output>/quarantine` (every row of a sale_id whose rows differ in any
+    column, nulls equal to nulls). Returns the deduplicated table read back.
+    """
+    from claimscope.storage import run_folder, write_table
+
+    spark = tables.spark
+    out = output or run_folder(spark, "deduplicate_sales")
+    variants = sales_variants(tables)
+    agree = F.col("lo").eqNullSafe(F.col("hi"))
+    clean = variants.where(agree).select("lo.*")
+    conflicting = variants.where(~agree).select("sale_id")
+    quarantine = tables.sales.join(conflicting, "sale_id", "left_semi")
+    write_table(quarantine, f"{out}/quarantine")
+    return write_table(clean, f"{out}/sales")
