@@ -343,3 +343,18 @@ def approx_claim_lag_quantiles(tables: RetailTables, *, quantiles: Sequence[floa
         target = F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))
         aggs.append(F.min(F.when(F.col("_cum") >= target, F.col("lag"))).cast("int").alias(f"lag_p{round(q * 100)}"))
     return running.groupBy("category_name").agg(*aggs).orderBy(F.asc_nulls_last("category_name"))
+
+
+@reads_tables
+def approx_distinct_sales_by_store(tables: RetailTables, *, relative_sd: float = 0.01) -> DataFrame:
+    """Approximate distinct sale ids per store id as stored, for monitoring at scale.
+
+    HyperLogLog++ sketches are built per partition and merged by register
+    maxima, so the estimate does not depend on how rows are partitioned and
+    only fixed-size sketches are shuffled. A relative standard deviation of
+    1% keeps estimates well within a few percent of the exact count.
+    """
+    out = tables.sales.groupBy("store_id").agg(
+        F.approx_count_distinct("sale_id", relative_sd).cast("double").alias("approx_sales_exposure")
+    )
+    return out.orderBy(F.asc_nulls_last("store_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import business, profiles, quality, reports, risk
-from claimscope.operators.base import reads_tables
+from claimscope.operators.base import reads_tables, sql_text
 from claimscope.operators.exposure import portfolio
 from claimscope.storage import run_folder, write_table
 from claimscope.tables import RetailTables
@@ -85,6 +85,11 @@ USES_BENCHMARK = {
 WRITERS = 4
 
 
+def oracle(name: str) -> str:
+    """DuckDB statement that states what job `name` of this module reports."""
+    return sql_text(__name__.rsplit(".", 1)[0], name)
+
+
 def write_results(
     spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], output: str, name_col: str, count_col: str
 ) -> DataFrame:
