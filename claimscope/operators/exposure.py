@@ -126,3 +126,32 @@ def sales_with_categories(tables: RetailTables, product_columns: Sequence[str] =
 def sales_with_stores(sales: DataFrame, tables: RetailTables) -> DataFrame:
     """Sales joined to stores on store_id (inner, exact ids)."""
     return sales.join(tables.dim("stores"), "store_id")
+
+
+def projected_distinct_counts(
+    cells: DataFrame, cells_col: str, dims: Sequence[str], projections: Sequence[tuple[str, Sequence[str]]], count_col: str
+) -> DataFrame:
+    """Distinct entities per projected cell, for several projections at once.
+
+    `cells` has one row per entity (a sale or a claim) with an array of the
+    distinct cells (structs of `dims`) it belongs to. For each projection
+    (a label and the dims it keeps), the entity's cells are projected and
+    de-duplicated inside its own row, so an entity counts once per projected
+    value; rows are then counted per (label, projected value) with map-side
+    combine. Output: `level`, the dims (null outside the projection) and
+    `count_col`.
+    """
+    def projector(label: str, kept: Sequence[str]):
+        def project(c: Column) -> Column:
+            return F.struct(
+                F.lit(label).alias("level"),
+                *[(c[d] if d in kept else F.lit(None).cast("string")).alias(d) for d in dims],
+            )
+
+        return project
+
+    per_projection = [
+        F.array_distinct(F.transform(F.col(cells_col), projector(label, kept))) for label, kept in projections
+    ]
+    exploded = cells.select(F.explode(F.flatten(F.array(*per_projection))).alias("p")).select("p.*")
+    return exploded.groupBy("level", *dims).agg(F.count(F.lit(1)).alias(count_col))

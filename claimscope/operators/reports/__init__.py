@@ -36,7 +36,8 @@ from claimscope.functions import (
     stage_calendar,
     stage_order,
 )
-from claimscope.operators.base import reads_tables, sql_text
+from claimscope.operators.base import null_safe_join, reads_tables, sql_text
+from claimscope.operators.exposure import projected_distinct_counts
 from claimscope.operators.timing import DEFAULT_DAYS
 from claimscope.tables import RetailTables
 
@@ -350,26 +351,31 @@ def segment_risk_all_dimensions(
 ) -> DataFrame:
     """One long table of scored segment risk across several grouping columns, with one shared Pw.
 
-    Each joined row is fanned out to one (group_type, group_value) row per
-    dimension within its partition; distinct sale ids per group are merged
-    inside the sale_id partitioning and only per-group partial sums move.
+    Claims, units and rows are additive, so each joined row contributes its
+    weighted sums to one (group_type, group_value) per dimension and they are
+    combined on the map side. Exposure is not additive: each sale id is
+    reduced once to the set of its distinct dimension values, de-duplicated
+    per dimension inside that row, and only per-group counts are shuffled.
     """
     w = _wide(wide if wide is not None else tables)
+    dims = list(dimensions)
+    values = [F.col(d).cast("string").alias(d) for d in dims]
     per_dim = F.explode(
-        F.array(
-            *[F.struct(F.lit(d).alias("group_type"), F.col(d).cast("string").alias("group_value")) for d in dimensions]
-        )
+        F.array(*[F.struct(F.lit(d).alias("group_type"), F.col(d).cast("string").alias("group_value")) for d in dims])
     ).alias("g")
-    fanned = w.select("sale_id", "has_claim", "quantity", WEIGHT, per_dim).select(
-        "sale_id", "has_claim", "quantity", WEIGHT, "g.group_type", "g.group_value"
+    additive = (
+        w.select("has_claim", "quantity", WEIGHT, per_dim)
+        .groupBy(F.col("g.group_type").alias("group_type"), F.col("g.group_value").alias("group_value"))
+        .agg(_claims().cast("bigint").alias("claims"), _units().alias("units_sold"))
     )
+    sale_cells = w.groupBy("sale_id").agg(F.collect_set(F.struct(*values)).alias("cells"))
+    exposure = projected_distinct_counts(sale_cells, "cells", dims, [(d, [d]) for d in dims], "sales_exposure")
+    value = F.col(dims[0])
+    for d in dims[1:]:
+        value = F.when(F.col("level") == d, F.col(d)).otherwise(value)
+    exposure = exposure.select(F.col("level").alias("group_type"), value.alias("group_value"), "sales_exposure")
     table = (
-        fanned.groupBy("group_type", "group_value")
-        .agg(
-            F.count_distinct("sale_id").alias("sales_exposure"),
-            _claims().cast("bigint").alias("claims"),
-            _units().alias("units_sold"),
-        )
+        null_safe_join(exposure, additive, ["group_type", "group_value"], "inner")
         .where(F.col("sales_exposure") >= min_exposure)
         .withColumn("claim_rate_pct", _rate(F.col("claims"), F.col("sales_exposure")))
     )
@@ -384,7 +390,7 @@ def segment_risk_all_dimensions(
         diff.alias("difference_from_portfolio_pct_points"),
         (diff * F.sqrt(F.col("sales_exposure").cast("double"))).alias("relative_risk_index"),
     )
-    order = F.create_map(*[x for i, d in enumerate(dimensions) for x in (F.lit(d), F.lit(i))])
+    order = F.create_map(*[x for i, d in enumerate(dims) for x in (F.lit(d), F.lit(i))])
     return out.orderBy(order[F.col("group_type")], F.desc("relative_risk_index"), F.desc("sales_exposure"))
 
 

@@ -35,6 +35,7 @@ from claimscope.operators.base import null_safe_join, reads_tables, sql_text
 from claimscope.operators.exposure import (
     claim_links,
     portfolio,
+    projected_distinct_counts,
     rate_columns,
     sales_with_categories,
     sales_with_products,
@@ -266,46 +267,41 @@ def segment_risk_cube(tables: RetailTables, *, edges: Sequence[float] = PRICE_ED
 
     Exposure is not additive across subtotals (a sale id may sit in several
     cells), so each of the eight grouping sets counts distinct ids itself.
-    Sales are reduced to one row per (sale_id, cell) and joined to claim links
-    on sale_id; the output of that join is partitioned by sale_id, so the
-    eight grouping-set rows of each sale are de-duplicated inside their
-    partition and only partial counts per cell cross the network. Claimed
-    rows, a small share, are the only ones shuffled by claim id.
+    Rather than expanding every sale into eight rows and shuffling them (what
+    `cube` with distinct counts plans), each sale id is reduced once to the
+    set of its distinct cells (bounded by the dimension sizes; repeated rows
+    collapse on the map side), its eight projections are de-duplicated inside
+    that one row, and only per-cell counts are shuffled. Claims are treated
+    the same way per claim id, over the cells of the sales they refer to.
     """
     dims = list(CUBE_DIMENSIONS)
     band = price_band_sql(F.col("price"), RISK_BAND_LABELS, edges)
     keyed = sales_with_stores(sales_with_categories(tables, ["price"]), tables).select(
         "sale_id", "category_name", "country", band.alias("price_segment")
     )
-    per_sale = keyed.distinct()
-    linked = per_sale.join(claim_links(tables.claims).select("sale_id", "claim_id", "first_link"), "sale_id", "left")
-    sets = F.explode(F.array([F.lit(i) for i in range(2 ** len(dims))])).alias("_set")
-
-    def in_set(i: int):
-        return F.col("_set").bitwiseAND(1 << (len(dims) - 1 - i)) != 0
-
-    masked = [F.when(in_set(i), F.col(d)).alias(d) for i, d in enumerate(dims)]
-    sale_rows = linked.where(F.col("first_link").isNull() | F.col("first_link")).select("sale_id", *dims, sets)
-    exposure = (
-        sale_rows.select("sale_id", "_set", *masked)
-        .distinct()
-        .groupBy("_set", *dims)
-        .agg(F.count(F.lit(1)).alias("sales_exposure"))
+    sale_cells = keyed.groupBy("sale_id").agg(F.collect_set(F.struct(*dims)).alias("cells"))
+    projections = [
+        (",".join(d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))),
+         [d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))])
+        for mask in range(2 ** len(dims))
+    ]
+    exposure = projected_distinct_counts(sale_cells, "cells", dims, projections, "sales_exposure")
+    claim_cells = (
+        claim_links(tables.claims)
+        .select("sale_id", "claim_id")
+        .join(sale_cells, "sale_id")
+        .groupBy("claim_id")
+        .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
     )
-    claim_rows = linked.where(F.col("claim_id").isNotNull()).select("claim_id", *dims, sets)
-    claims = (
-        claim_rows.select("claim_id", "_set", *masked)
-        .groupBy("_set", *dims)
-        .agg(F.count_distinct("claim_id").alias("total_claims"))
-    )
-    cube = null_safe_join(exposure, claims, ["_set", *dims], "left")
-    level = F.concat_ws(",", *[F.when(in_set(i), F.lit(d)) for i, d in enumerate(dims)])
+    claims = projected_distinct_counts(claim_cells, "cells", dims, projections, "total_claims")
+    cube = null_safe_join(exposure, claims, ["level", *dims], "left")
+    total_claims = F.coalesce(F.col("total_claims"), F.lit(0)).cast("bigint")
     out = cube.select(
-        level.alias("level"),
+        "level",
         *dims,
         "sales_exposure",
-        F.coalesce(F.col("total_claims"), F.lit(0)).cast("bigint").alias("total_claims"),
-        pct(F.coalesce(F.col("total_claims"), F.lit(0)), F.col("sales_exposure")).alias("claim_rate_pct"),
+        total_claims.alias("total_claims"),
+        pct(total_claims, F.col("sales_exposure")).alias("claim_rate_pct"),
     )
     return out.orderBy("level", *[F.asc_nulls_last(d) for d in dims])
 

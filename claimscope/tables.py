@@ -20,6 +20,7 @@ SALES = "retail_sales"
 CLAIMS = "warranty_claims"
 
 TABLE_NAMES = (STORES, CATEGORIES, PRODUCTS, SALES, CLAIMS)
+DIMENSIONS = (STORES, CATEGORIES, PRODUCTS)
 
 SCHEMAS: dict[str, T.StructType] = {
     STORES: T.StructType(
@@ -110,12 +111,22 @@ class RetailTables:
 
     def dim(self, name: str) -> DataFrame:
         """Dimension table `name`, broadcast if its row count is proven small."""
-        if name not in self._small:
-            df = self.table(name)
-            rows = df.limit(DIMENSION_ROW_LIMIT + 1).count()
-            self._small[name] = F.broadcast(df) if rows <= DIMENSION_ROW_LIMIT else df
+        if not self._small:
+            self._check_dimensions()
         return self._small[name]
 
+    def _check_dimensions(self) -> None:
+        """Bound the row counts of all three dimension tables in one small job."""
+        limit = DIMENSION_ROW_LIMIT + 1
+        counts = None
+        for name in DIMENSIONS:
+            c = self.table(name).limit(limit).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+            counts = c if counts is None else counts.unionByName(c)
+        rows = {r.t: r.n for r in counts.collect()}
+        for name in DIMENSIONS:
+            df = self.table(name)
+            self._small[name] = F.broadcast(df) if rows[name] <= DIMENSION_ROW_LIMIT else df
+
     @property
     def spark(self) -> SparkSession:
         return self.sales.sparkSession
@@ -123,7 +134,7 @@ class RetailTables:
 
 def read_tables(spark: SparkSession, folder: str) -> RetailTables:
     """Read the five tables from `<folder>/<table>.parquet`."""
-    frames = {name: conform(spark.read.parquet(f"{folder}/{name}.parquet"), name) for name in TABLE_NAMES}
+    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in TABLE_NAMES}
     return RetailTables(
         stores=frames[STORES],
         categories=frames[CATEGORIES],
