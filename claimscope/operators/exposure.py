@@ -155,3 +155,15 @@ def projected_distinct_counts(
     ]
     exploded = cells.select(F.explode(F.flatten(F.array(*per_projection))).alias("p")).select("p.*")
     return exploded.groupBy("level", *dims).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def entity_cell_sets(rows: DataFrame, entity: str, dims: Sequence[str]) -> DataFrame:
+    """One row per entity with the array of its distinct cells (structs of `dims`).
+
+    Rows are first de-duplicated on (entity, cell) with a plain hash
+    aggregate (combined on the map side, so repeated rows collapse before
+    the shuffle); only the already-distinct pairs are gathered into sets,
+    which stay bounded by the number of cells an entity can belong to.
+    """
+    pairs = rows.select(entity, *dims).distinct()
+    return pairs.groupBy(entity).agg(F.collect_set(F.struct(*dims)).alias("cells"))

@@ -37,7 +37,7 @@ from claimscope.functions import (
     stage_order,
 )
 from claimscope.operators.base import null_safe_join, reads_tables, sql_text
-from claimscope.operators.exposure import projected_distinct_counts
+from claimscope.operators.exposure import entity_cell_sets, projected_distinct_counts
 from claimscope.operators.timing import DEFAULT_DAYS
 from claimscope.tables import RetailTables
 
@@ -368,7 +368,7 @@ def segment_risk_all_dimensions(
         .groupBy(F.col("g.group_type").alias("group_type"), F.col("g.group_value").alias("group_value"))
         .agg(_claims().cast("bigint").alias("claims"), _units().alias("units_sold"))
     )
-    sale_cells = w.groupBy("sale_id").agg(F.collect_set(F.struct(*values)).alias("cells"))
+    sale_cells = entity_cell_sets(w.select("sale_id", *values), "sale_id", dims)
     exposure = projected_distinct_counts(sale_cells, "cells", dims, [(d, [d]) for d in dims], "sales_exposure")
     value = F.col(dims[0])
     for d in dims[1:]:

@@ -34,6 +34,7 @@ from claimscope.functions import (
 from claimscope.operators.base import null_safe_join, reads_tables, sql_text
 from claimscope.operators.exposure import (
     claim_links,
+    entity_cell_sets,
     portfolio,
     projected_distinct_counts,
     rate_columns,
@@ -279,19 +280,21 @@ def segment_risk_cube(tables: RetailTables, *, edges: Sequence[float] = PRICE_ED
     keyed = sales_with_stores(sales_with_categories(tables, ["price"]), tables).select(
         "sale_id", "category_name", "country", band.alias("price_segment")
     )
-    sale_cells = keyed.groupBy("sale_id").agg(F.collect_set(F.struct(*dims)).alias("cells"))
+    sale_cells = entity_cell_sets(keyed, "sale_id", dims)
     projections = [
         (",".join(d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))),
          [d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))])
         for mask in range(2 ** len(dims))
     ]
-    exposure = projected_distinct_counts(sale_cells, "cells", dims, projections, "sales_exposure")
+    links = claim_links(tables.claims).select("sale_id", "claim_id", "first_link")
+    linked = sale_cells.join(links, "sale_id", "left")
+    counted = linked.where(F.col("first_link").isNull() | F.col("first_link"))
+    exposure = projected_distinct_counts(counted, "cells", dims, projections, "sales_exposure")
     claim_cells = (
-        claim_links(tables.claims)
-        .select("sale_id", "claim_id")
-        .join(sale_cells, "sale_id")
+        linked.where(F.col("claim_id").isNotNull())
+        .select("claim_id", F.explode("cells").alias("c"))
         .groupBy("claim_id")
-        .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
+        .agg(F.collect_set("c").alias("cells"))
     )
     claims = projected_distinct_counts(claim_cells, "cells", dims, projections, "total_claims")
     cube = null_safe_join(exposure, claims, ["level", *dims], "left")
