@@ -149,7 +149,7 @@ def _rate(claims: Column, exposure: Column) -> Column:
 
 def portfolio_rate(wide: DataFrame) -> DataFrame:
     """One row: `pw`, the percentage of joined rows that carry a claim."""
-    return wide.agg(_rate(_claims(), _rows()).alias("pw"))
+    return _as_weighted(wide).agg(_rate(_claims(), _rows()).alias("pw"))
 
 
 def group_risk(wide: DataFrame, group_col: str, *, min_exposure: int = 100, units: bool = True) -> DataFrame:
