@@ -52,3 +52,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def ordered(df: DataFrame, *cols: Column | str) -> DataFrame:
     """Sort rows for presentation (a range-partitioned sort of a small result)."""
     return df.orderBy(*cols)
+
+
+def left_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """`left.join(right, key, "left")`, planned so a hot key on either side can be split.
+
+    Adaptive execution splits a skewed key of a shuffled join into several
+    tasks, but in a left outer join only the left side may be split. Here the
+    matched rows come from an inner join (either side splittable), and the
+    unmatched left rows from an anti join against the right side's distinct
+    keys (one row per key after map-side combining), padded with nulls.
+    """
+    matched = left.join(right, key, "inner")
+    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    unmatched = left.join(right_keys, key, "left_anti").select(key, *[c for c in left.columns if c != key], *padding)
+    return matched.unionByName(unmatched)

@@ -6,16 +6,21 @@ sale ids. Ids may repeat on several rows in both tables, so the counts are
 true distinct counts. Units are summed over every (sale row, claim row) pair,
 or once per unclaimed sale row, so a twice-claimed sale counts its units twice.
 
-Plan shape, chosen for very large sales tables:
+Plan shape, chosen for very large sales tables where one sale id may carry a
+large share of all rows or claims:
 
 1. Sales are first aggregated to one row per (sale_id, segment key). The
    partial aggregation runs before the shuffle, so repeated rows (even a
    copy group holding a large share of the table) collapse on the map side.
 2. Claims are reduced to distinct (sale_id, claim_id) links with their row
-   count, and one link per sale is flagged as its first.
-3. One left join on sale_id attaches links to sales. A single aggregate per
-   key then counts exposure as "first link or no link" rows, claims with one
-   distinct count (planned without `Expand`) and units with the fan-out.
+   count, and those to one claim-row total per sale, both with map-side
+   combining.
+3. Exposure and units join each (sale, key) row to its sale's one total
+   row, so that left join never meets a hot key on its right side.
+4. Claims per key come from an inner join of the links with the (sale, key)
+   rows, followed by a distinct count. Adaptive execution can split a hot
+   sale id on either side of an inner join at run time, which it cannot do
+   for the null-supplying side of an outer join.
 
 Claims are never broadcast: they grow with the sales table.
 """
@@ -24,26 +29,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions import pct, rate_minus_benchmark
+from claimscope.operators.base import null_safe_join
 from claimscope.tables import RetailTables
 
 
 def claim_links(claims: DataFrame) -> DataFrame:
     """Distinct (sale_id, claim_id) pairs of claims naming a sale.
 
-    `claim_rows` is how many claim rows carry the pair; `first_link` is true on
-    exactly one pair per sale_id.
+    `claim_rows` is how many claim rows carry the pair.
     """
-    links = (
+    return (
         claims.where(F.col("sale_id").isNotNull())
         .groupBy("sale_id", "claim_id")
         .agg(F.count(F.lit(1)).alias("claim_rows"))
     )
-    first = F.col("claim_id") == F.min("claim_id").over(Window.partitionBy("sale_id"))
-    return links.withColumn("first_link", first)
+
+
+def claim_rows_per_sale(links: DataFrame) -> DataFrame:
+    """One row per claimed sale id with its number of claim rows (`claim_rows`)."""
+    return links.groupBy("sale_id").agg(F.sum("claim_rows").alias("claim_rows"))
 
 
 def segment_exposure(
@@ -63,15 +71,19 @@ def segment_exposure(
     """
     keys = list(keys)
     per_sale = keyed_sales.groupBy("sale_id", *keys).agg(F.sum("quantity").alias("_qty"))
-    linked = per_sale.join(claim_links(claims), "sale_id", "left")
-    counted = F.col("first_link").isNull() | F.col("first_link")
-    aggs = [
-        F.count_if(counted).alias(exposure_col),
-        F.count_distinct("claim_id").alias(claims_col),
-    ]
+    links = claim_links(claims)
+    aggs = [F.count(F.lit(1)).alias(exposure_col)]
+    exposed = per_sale
     if units:
+        exposed = per_sale.join(claim_rows_per_sale(links), "sale_id", "left")
         aggs.append(F.sum(F.col("_qty") * F.coalesce(F.col("claim_rows"), F.lit(1))).alias(units_col))
-    return linked.groupBy(*keys).agg(*aggs)
+    exposure = exposed.groupBy(*keys).agg(*aggs)
+    claimed = links.where(F.col("claim_id").isNotNull()).select("sale_id", "claim_id").join(
+        per_sale.select("sale_id", *keys), "sale_id"
+    )
+    counts = claimed.groupBy(*keys).agg(F.count_distinct("claim_id").alias(claims_col))
+    out = null_safe_join(exposure, counts, keys, "left")
+    return out.withColumn(claims_col, F.coalesce(F.col(claims_col), F.lit(0)).cast("bigint"))
 
 
 def portfolio(tables: RetailTables) -> DataFrame:

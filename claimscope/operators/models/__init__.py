@@ -190,8 +190,11 @@ def propensity_features(tables: RetailTables) -> DataFrame:
             F.struct("sale_date", "store_id", "product_id", "quantity"),
         ).alias("s")
     )
-    claims = tables.claims.where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull()).select(
-        "sale_id", "claim_date"
+    # Distinct claim days per sale: bounded by the date range however many claims a sale has.
+    claims = (
+        tables.claims.where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull())
+        .select("sale_id", "claim_date")
+        .distinct()
     )
     flagged = (
         one_per_sale.select("sale_id", "s.*")

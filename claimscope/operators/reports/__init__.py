@@ -36,7 +36,7 @@ from claimscope.functions import (
     stage_calendar,
     stage_order,
 )
-from claimscope.operators.base import null_safe_join, reads_tables, sql_text
+from claimscope.operators.base import left_join_splittable, null_safe_join, reads_tables, sql_text
 from claimscope.operators.exposure import entity_cell_sets, projected_distinct_counts
 from claimscope.operators.timing import DEFAULT_DAYS
 from claimscope.tables import RetailTables
@@ -82,12 +82,12 @@ def _features(sales: DataFrame, claims: DataFrame, tables: RetailTables) -> Data
     stores = tables.dim("stores")
     products = tables.dim("products")
     categories = tables.dim("categories")
-    joined = (
+    described = (
         sales.join(stores, "store_id", "left")
         .join(products, "product_id", "left")
         .join(categories, "category_id", "left")
-        .join(claims, "sale_id", "left")
     )
+    joined = left_join_splittable(described, claims, "sale_id")
     months_ago = months_since_launch(F.col("sale_date"), F.col("launch_date"))
     return joined.withColumns(
         {

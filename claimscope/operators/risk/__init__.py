@@ -286,16 +286,10 @@ def segment_risk_cube(tables: RetailTables, *, edges: Sequence[float] = PRICE_ED
          [d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))])
         for mask in range(2 ** len(dims))
     ]
-    links = claim_links(tables.claims).select("sale_id", "claim_id", "first_link")
-    linked = sale_cells.join(links, "sale_id", "left")
-    counted = linked.where(F.col("first_link").isNull() | F.col("first_link"))
-    exposure = projected_distinct_counts(counted, "cells", dims, projections, "sales_exposure")
-    claim_cells = (
-        linked.where(F.col("claim_id").isNotNull())
-        .select("claim_id", F.explode("cells").alias("c"))
-        .groupBy("claim_id")
-        .agg(F.collect_set("c").alias("cells"))
-    )
+    exposure = projected_distinct_counts(sale_cells, "cells", dims, projections, "sales_exposure")
+    links = claim_links(tables.claims).where(F.col("claim_id").isNotNull()).select("sale_id", "claim_id")
+    claim_rows = links.join(sale_cells, "sale_id").select("claim_id", F.explode("cells").alias("c"))
+    claim_cells = entity_cell_sets(claim_rows.select("claim_id", "c.*"), "claim_id", dims)
     claims = projected_distinct_counts(claim_cells, "cells", dims, projections, "total_claims")
     cube = null_safe_join(exposure, claims, ["level", *dims], "left")
     total_claims = F.coalesce(F.col("total_claims"), F.lit(0)).cast("bigint")
