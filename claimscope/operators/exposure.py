@@ -12,17 +12,18 @@ large share of all rows or claims:
 1. Sales are first aggregated to one row per (sale_id, segment key). The
    partial aggregation runs before the shuffle, so repeated rows (even a
    copy group holding a large share of the table) collapse on the map side.
-2. Claims are reduced to distinct (sale_id, claim_id) links with their row
-   count, and those to one claim-row total per sale, both with map-side
-   combining.
-3. Exposure and units join each (sale, key) row to its sale's one total
-   row, so that left join never meets a hot key on its right side.
-4. Claims per key come from an inner join of the links with the (sale, key)
-   rows, followed by a distinct count. Adaptive execution can split a hot
-   sale id on either side of an inner join at run time, which it cannot do
-   for the null-supplying side of an outer join.
-
-Claims are never broadcast: they grow with the sales table.
+   This one aggregate (and its shuffle) feeds both branches below.
+2. Exposure and the units of every sale row come from that aggregate alone.
+3. Claims are reduced to distinct (sale_id, claim_id) links with their row
+   count (map-side combined), plus one correction row of -1 per claimed sale,
+   so a sale's link rows sum to its claim rows minus one: its extra units.
+4. Links are inner-joined to the (sale, key) rows. Adaptive execution can
+   split a hot sale id on either side of an inner join at run time, which
+   it cannot do for the null-supplying side of an outer join. The join uses
+   null-safe equality so that no inferred "sale_id is not null" filter makes
+   the sales branch differ from step 2's and forces a second scan.
+
+Claims are never broadcast by the library: they grow with the sales table.
 """
 
 from __future__ import annotations
@@ -67,23 +68,33 @@ def segment_exposure(
     """Distinct sales, distinct linked claims and (optionally) fanned-out units per key.
 
     `keyed_sales` holds sale_id, quantity and the key columns. Null keys form
-    their own group. With no keys the result is one row, also on empty input.
+    their own group; a null sale_id adds units but no exposure. With no keys
+    the result is one row, also on empty input.
     """
     keys = list(keys)
     per_sale = keyed_sales.groupBy("sale_id", *keys).agg(F.sum("quantity").alias("_qty"))
+    aggs = [F.count_if(F.col("sale_id").isNotNull()).alias(exposure_col)]
+    if units:
+        aggs.append(F.sum("_qty").alias("_base_units"))
+    exposure = per_sale.groupBy(*keys).agg(*aggs)
+
     links = claim_links(claims)
-    aggs = [F.count(F.lit(1)).alias(exposure_col)]
-    exposed = per_sale
+    claim_aggs = [F.count_distinct("claim_id").alias(claims_col)]
     if units:
-        exposed = per_sale.join(claim_rows_per_sale(links), "sale_id", "left")
-        aggs.append(F.sum(F.col("_qty") * F.coalesce(F.col("claim_rows"), F.lit(1))).alias(units_col))
-    exposure = exposed.groupBy(*keys).agg(*aggs)
-    claimed = links.where(F.col("claim_id").isNotNull()).select("sale_id", "claim_id").join(
-        per_sale.select("sale_id", *keys), "sale_id"
-    )
-    counts = claimed.groupBy(*keys).agg(F.count_distinct("claim_id").alias(claims_col))
+        corrections = claim_rows_per_sale(links).select(
+            "sale_id", F.lit(None).cast("string").alias("claim_id"), F.lit(-1).cast("bigint").alias("claim_rows")
+        )
+        links = links.unionByName(corrections)
+        claim_aggs.append(F.sum(F.col("_qty") * F.col("claim_rows")).alias("_extra_units"))
+    claimed = null_safe_join(links, per_sale, ["sale_id"])
+    counts = claimed.groupBy(*keys).agg(*claim_aggs)
+
     out = null_safe_join(exposure, counts, keys, "left")
-    return out.withColumn(claims_col, F.coalesce(F.col(claims_col), F.lit(0)).cast("bigint"))
+    out = out.withColumn(claims_col, F.coalesce(F.col(claims_col), F.lit(0)).cast("bigint"))
+    if units:
+        total = F.col("_base_units") + F.coalesce(F.col("_extra_units"), F.lit(0))
+        out = out.withColumn(units_col, total).drop("_base_units", "_extra_units")
+    return out
 
 
 def portfolio(tables: RetailTables) -> DataFrame:
