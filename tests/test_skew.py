@@ -93,3 +93,24 @@ def test_hot_sale_join_is_split(spark, hot_dir, skew_settings):
     df = risk.risk_by_category(read_tables(spark, hot_dir))
     df.collect()
     assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def null_sale_dir(sf0001, tmp_path_factory):
+    """sf0.001 plus sales rows without a sale id (made up for the test)."""
+    folder = str(tmp_path_factory.mktemp("null_sale"))
+    for name in TABLE_NAMES:
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        if name == SALES:
+            first = table.slice(0, 3).to_pylist()
+            for row in first:
+                row["sale_id"] = None
+            table = pa.concat_tables([table, pa.Table.from_pylist(first, schema=table.schema)])
+        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["risk_portfolio", "risk_by_category", "risk_top_products", "risk_by_country"])
+def test_null_sale_ids_add_units_but_no_exposure(spark, null_sale_dir, name):
+    df = getattr(risk, name)(read_tables(spark, null_sale_dir))
+    assert_matches_oracle(df, null_sale_dir, risk.oracle(name))
