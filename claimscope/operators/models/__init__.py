@@ -22,11 +22,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.functions import RISK_BAND_LABELS, price_band_sql, stage_exact
+from claimscope.functions import RISK_BAND_LABELS, pct, price_band_sql, rounded_ratio, stage_exact
 from claimscope.operators.base import reads_tables, sql_text
 from claimscope.operators.exposure import sales_with_categories, segment_exposure
 from claimscope.tables import RetailTables
@@ -360,3 +360,60 @@ def monthly_claims_filed(tables: RetailTables) -> DataFrame:
         .orderBy("claim_month")
     )
 
+
+
+@reads_tables
+def claim_development_triangle(tables: RetailTables, *, as_of: datetime.date | str | None = None) -> DataFrame:
+    """Claim reporting development by month of sale: the triangle the forecast is fitted on.
+
+    A row is a calendar month of sale and a development month k (months from
+    the sale month to the claim month), for k from 0 up to the last month with
+    a claim filed on or before `as_of` (default: today); sale months after that
+    month have nothing observed and are left out. `new_claims` counts distinct
+    claims first filed k months after the sale month, `cumulative_claims`
+    those filed within k months, `cumulative_claim_rate_pct` their share of the
+    month's distinct sales and `development_factor` cumulative_k /
+    cumulative_(k-1) (null at k = 0 or while nothing is filed), both rounded
+    half away from zero. Claims dated before their sale's month do not count;
+    a claim naming sales of several months counts in each.
+    """
+    day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    filed = tables.claims.where(F.col("claim_date").isNotNull() & (F.col("claim_date") <= day)).select(
+        "claim_id", "sale_id", _month_index(F.col("claim_date")).alias("cm")
+    )
+    end = filed.agg(F.max("cm").alias("end"))
+    sale_months = (
+        tables.sales.where(F.col("sale_date").isNotNull() & F.col("sale_id").isNotNull())
+        .select("sale_id", _month_index(F.col("sale_date")).alias("sm"))
+        .distinct()
+    )
+    exposure = sale_months.groupBy("sm").agg(F.count(F.lit(1)).alias("sales_exposure"))
+    links = filed.where(F.col("sale_id").isNotNull() & F.col("claim_id").isNotNull()).distinct()
+    first = (
+        links.join(sale_months, "sale_id")
+        .where(F.col("cm") >= F.col("sm"))
+        .groupBy("sm", "claim_id")
+        .agg(F.min(F.col("cm") - F.col("sm")).alias("k"))
+    )
+    new = first.groupBy("sm", "k").agg(F.count(F.lit(1)).alias("new_claims"))
+    # One row per observed (sale month, k): bounded by the calendar, not by the data.
+    cells = (
+        exposure.crossJoin(F.broadcast(end))
+        .where(F.col("sm") <= F.col("end"))
+        .select("sm", "sales_exposure", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("sm"))).alias("k"))
+    )
+    grid = cells.join(new, ["sm", "k"], "left").withColumn(
+        "new_claims", F.coalesce(F.col("new_claims"), F.lit(0)).cast("bigint")
+    )
+    running = Window.partitionBy("sm").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = grid.withColumn("cumulative_claims", F.sum("new_claims").over(running))
+    previous = F.col("cumulative_claims") - F.col("new_claims")
+    return grid.select(
+        _index_to_month(F.col("sm")).alias("sale_month"),
+        F.col("k").alias("development_month"),
+        "sales_exposure",
+        "new_claims",
+        "cumulative_claims",
+        pct(F.col("cumulative_claims"), F.col("sales_exposure")).alias("cumulative_claim_rate_pct"),
+        F.when(F.col("k") > 0, rounded_ratio(F.col("cumulative_claims"), previous, 4)).alias("development_factor"),
+    ).orderBy("sale_month", "development_month")

@@ -119,3 +119,22 @@ def test_forecast_backtest(tables):
     expected = sum(r.expected_claims for r in fc)
     assert abs(expected - actual) <= 0.25 * actual
     assert all(r.expected_claims >= 0 for r in fc)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_development_triangle_matches_oracle(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    df = models.claim_development_triangle(read_tables(spark, path))
+    assert_matches_oracle(df, path, models.oracle("claim_development_triangle"), ordered=True)
+
+
+def test_development_triangle_adds_up(tables):
+    """Cumulative counts end at the sum of new claims, and the oldest month runs to the last claim month."""
+    tri = models.claim_development_triangle(tables)
+    last = tri.groupBy("sale_month").agg(
+        F.max("cumulative_claims").alias("cum"), F.sum("new_claims").alias("total"), F.count("*").alias("cells")
+    )
+    assert last.where(F.col("cum") != F.col("total")).count() == 0
+    first_month, cells = last.orderBy("sale_month").select("sale_month", "cells").first()
+    end = tables.claims.where(F.col("claim_date") <= F.current_date()).agg(F.max("claim_date")).first()[0]
+    assert cells == (end.year - first_month.year) * 12 + end.month - first_month.month + 1
