@@ -28,7 +28,7 @@ from claimscope.functions import (
     stage_exact,
     stage_order,
 )
-from claimscope.operators.base import reads_tables, sql_text
+from claimscope.operators.base import null_safe_join, reads_tables, sql_text
 from claimscope.operators.exposure import (
     portfolio,
     sales_with_categories,
@@ -364,3 +364,34 @@ def store_units_since(tables: RetailTables, *, since: str = "2023-01-01") -> Dat
     recent = tables.sales.where(F.col("sale_date") >= F.lit(since).cast("date"))
     out = recent.groupBy("store_id").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
     return out.orderBy(F.asc_nulls_last("store_id"))
+
+
+@reads_tables
+def repair_status_by_category(tables: RetailTables) -> DataFrame:
+    """Repair outcomes per category: distinct claims per repair status and their share of the category.
+
+    Statuses are compared with case and edge spaces folded ('Completed ' and
+    'completed' are 'completed'); a null status stays null. A claim's category
+    is that of the sale its sale_id names (exact ids); claims whose sale,
+    product or category is unknown form the null category. A claim id counts
+    once per (category, status), so one recorded with two statuses counts
+    under each and the shares of a category may then add up to more than 100.
+    `share_of_category_claims_pct` is 100 × claims / distinct claims of the
+    category, rounded half away from zero.
+    """
+    sale_categories = sales_with_categories(tables).select("sale_id", "category_name").distinct()
+    claims = tables.claims.where(F.col("claim_id").isNotNull()).select(
+        "claim_id", "sale_id", F.lower(F.trim(F.col("repair_status"))).alias("repair_status")
+    )
+    # Claims are the left side, so a sale id carrying many claims can be split; the right side
+    # holds one row per (sale id, category).
+    rows = claims.join(sale_categories, "sale_id", "left").select("category_name", "repair_status", "claim_id")
+    per_status = rows.groupBy("category_name", "repair_status").agg(F.count_distinct("claim_id").alias("claims"))
+    per_category = rows.groupBy("category_name").agg(F.count_distinct("claim_id").alias("_category_claims"))
+    out = null_safe_join(per_status, per_category, ["category_name"]).select(
+        "category_name",
+        "repair_status",
+        "claims",
+        pct(F.col("claims"), F.col("_category_claims")).alias("share_of_category_claims_pct"),
+    )
+    return out.orderBy(F.asc_nulls_last("category_name"), F.desc("claims"), F.asc_nulls_last("repair_status"))

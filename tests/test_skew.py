@@ -114,3 +114,8 @@ def null_sale_dir(sf0001, tmp_path_factory):
 def test_null_sale_ids_add_units_but_no_exposure(spark, null_sale_dir, name):
     df = getattr(risk, name)(read_tables(spark, null_sale_dir))
     assert_matches_oracle(df, null_sale_dir, risk.oracle(name))
+
+
+def test_hot_sale_repair_status(spark, hot_dir, skew_settings):
+    df = business.repair_status_by_category(read_tables(spark, hot_dir))
+    assert_matches_oracle(df, hot_dir, business.oracle("repair_status_by_category"), ordered=True)
