@@ -351,3 +351,48 @@ def approx_distinct_sales_by_store(tables: RetailTables, *, relative_sd: float =
         F.approx_count_distinct("sale_id", relative_sd).cast("double").alias("approx_sales_exposure")
     )
     return out.orderBy(F.asc_nulls_last("store_id"))
+
+
+@reads_tables
+def store_claim_rate_trend(tables: RetailTables) -> DataFrame:
+    """Claim frequency per store and year of sale, against that year's portfolio and the store's previous year.
+
+    Stores are grouped by id (sales joined to stores on exact ids) and claims
+    belong to the year of their sale. `difference_from_year_pct_points` is the
+    store's rate minus the rate of all sales of the same year;
+    `change_from_previous_year_pct_points` is its rate minus its own rate in
+    the previous year in which it sold (null in its first year and for sales
+    without a date). Both are rounded once from exact fractions, so a store
+    whose claim experience worsens shows positive changes.
+    """
+    keyed = sales_with_stores(tables.sales, tables).select(
+        "sale_id", "quantity", "store_id", "store_name", "country", F.year("sale_date").alias("sale_year")
+    )
+    store_keys = ["store_id", "store_name", "country"]
+    seg = segment_exposure(keyed, tables.claims, [*store_keys, "sale_year"])
+    # One row per calendar year in the data: bounded by the calendar, so it is broadcast.
+    years = _period_trend(tables, F.year("sale_date"), "sale_year").select(
+        "sale_year", F.col("sales_exposure").alias("base_exposure"), F.col("total_claims").alias("base_claims")
+    )
+    scored = null_safe_join(seg, F.broadcast(years), ["sale_year"], "left")
+    # Per-store windows see one row per year, never sales rows.
+    w = Window.partitionBy(*store_keys).orderBy(F.asc_nulls_last("sale_year"))
+    scored = scored.withColumns(
+        {"_prev_exposure": F.lag("sales_exposure").over(w), "_prev_claims": F.lag("total_claims").over(w)}
+    )
+    change = rate_minus_benchmark(
+        F.col("total_claims"), F.col("sales_exposure"), F.col("_prev_claims"), F.col("_prev_exposure")
+    )
+    out = scored.select(
+        *store_keys,
+        "sale_year",
+        "sales_exposure",
+        "total_claims",
+        pct(F.col("total_claims"), F.col("sales_exposure")).alias("claim_rate_pct"),
+        pct(F.col("base_claims"), F.col("base_exposure")).alias("year_claim_rate_pct"),
+        rate_minus_benchmark(
+            F.col("total_claims"), F.col("sales_exposure"), F.col("base_claims"), F.col("base_exposure")
+        ).alias("difference_from_year_pct_points"),
+        F.when(F.col("sale_year").isNotNull(), change).alias("change_from_previous_year_pct_points"),
+    )
+    return out.orderBy(*[F.asc_nulls_last(c) for c in [*store_keys, "sale_year"]])
