@@ -32,7 +32,7 @@ MAX_REPEATED = 0.5
 BAND_WIDTH = 4.0
 # Texts with fewer tokens say little about their entropy and are not judged by it.
 MIN_ENTROPY_TOKENS = 50
-CACHED = 300_000
+CACHED = 200_000
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FERTILITY = ("chars_per_token", "byte_share", "entropy_gap")
@@ -136,6 +136,8 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
         .groupBy(F.col(group).alias("_group"), F.col("_length").alias("_class"))
         .agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in FERTILITY))
     )
+    # A row for each language and length: stored, its size is known, and Spark broadcasts it.
+    quartiles = write_table(quartiles, run_folder(measured.sparkSession, "quality-bands"))
     inside = F.lit(True)
     for name, least in zip(FERTILITY, (0.03, 0.005, 0.05)):
         low, middle, high = (F.col(f"_{name}")[i] for i in range(3))
