@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_ROWS = 512
+SLICE_ROWS = 256
 
 
 def add_columns(

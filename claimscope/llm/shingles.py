@@ -8,7 +8,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 WORDS = 5
-CACHED = 500_000
+CACHED = 200_000
 _SKIPPED = re.compile(r"[\W_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from claimscope.llm.batches import add_columns
 
 # Entries that a task keeps of words already encoded and arcs already looked up.
-CACHED = 300_000
+CACHED = 200_000
 
 
 def byte_letters() -> list[str]:
