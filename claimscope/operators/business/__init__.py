@@ -358,10 +358,10 @@ def lifecycle_claim_incidence(
 def store_units_since(tables: RetailTables, *, since: str = "2023-01-01") -> DataFrame:
     """Units per store id (as stored) over sales dated on or after `since`.
 
-    The date predicate is a literal, so it reaches the Parquet scan (and, on
-    a year-partitioned layout, prunes whole partitions).
+    The date predicate reaches the Parquet scan, and over the stored warehouse
+    it skips the folders of earlier years.
     """
-    recent = tables.sales.where(F.col("sale_date") >= F.lit(since).cast("date"))
+    recent = tables.sales_since(since)
     out = recent.groupBy("store_id").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
     return out.orderBy(F.asc_nulls_last("store_id"))
 

@@ -41,10 +41,20 @@ GLM_FACTORS = ("category_name", "price_segment")
 
 
 def frequency_cells(tables: RetailTables, factors: Sequence[str] = GLM_FACTORS) -> DataFrame:
-    """Units (distinct sale_id per factor cell) and linked distinct claims per cell of the factors."""
+    """Units (distinct sale_id per factor cell) and their claims per cell of the factors.
+
+    A unit's claims are the distinct claim ids that name its sale, so a claim id
+    that names several sales counts for each.
+    """
     band = price_band_sql(F.col("price"), RISK_BAND_LABELS)
     keyed = sales_with_categories(tables, ["price"]).select("sale_id", "quantity", "category_name", band.alias("price_segment"))
-    return segment_exposure(keyed, tables.claims, list(factors), exposure_col="units", claims_col="claims")
+    units = keyed.where(F.col("sale_id").isNotNull()).select("sale_id", *factors).distinct()
+    filed = tables.claims.select("sale_id", "claim_id").distinct().groupBy("sale_id").agg(F.count("claim_id").alias("n"))
+    return (
+        units.join(filed, "sale_id", "left")
+        .groupBy(*factors)
+        .agg(F.count("sale_id").alias("units"), F.coalesce(F.sum("n"), F.lit(0)).alias("claims"))
+    )
 
 
 def _glm_schema() -> T.StructType:
@@ -173,13 +183,16 @@ def credibility_product_rates(tables: RetailTables) -> DataFrame:
 PROPENSITY_CATEGORICAL = ("category_name", "country", "lifecycle_stage", "sale_month")
 
 
-def propensity_features(tables: RetailTables) -> DataFrame:
-    """One row per distinct sale_id (any of its rows) with model features and the one-year claim label."""
+def propensity_features(tables: RetailTables, first_day: str, last_day: str) -> DataFrame:
+    """One row per distinct sale_id dated in a period, with model features and the one-year claim label.
+
+    Of several rows of a sale id in the period the earliest counts.
+    """
     stores = tables.dim("stores").select("store_id", "country")
     products = tables.dim("products").select("product_id", "category_id", "price", "launch_date")
     categories = tables.dim("categories")
     rows = (
-        tables.sales.where(F.col("sale_date").isNotNull())
+        tables.sales.where(F.col("sale_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
         .join(stores, "store_id", "left")
         .join(products, "product_id", "left")
         .join(categories, "category_id", "left")
@@ -221,10 +234,12 @@ def propensity_features(tables: RetailTables) -> DataFrame:
 
 
 def propensity_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in PROPENSITY_CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(PROPENSITY_CATEGORICAL),
+        outputCols=[f"{c}_ix" for c in PROPENSITY_CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in PROPENSITY_CATEGORICAL],
         outputCols=[f"{c}_vec" for c in PROPENSITY_CATEGORICAL],
@@ -235,7 +250,7 @@ def propensity_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LogisticRegression(maxIter=100, regParam=1e-4, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 @reads_tables
@@ -253,11 +268,8 @@ def claim_propensity_model(
     category: category, list price, country, exact lifecycle stage, quantity
     and calendar month. Training and scoring are distributed (Spark ML).
     """
-    features = propensity_features(tables)
-    train = features.where(F.col("sale_date").between(F.lit(train_from).cast("date"), F.lit(train_to).cast("date")))
-    score = features.where(F.col("sale_date").between(F.lit(score_from).cast("date"), F.lit(score_to).cast("date")))
-    model = propensity_pipeline().fit(train)
-    scored = model.transform(score)
+    model = propensity_pipeline().fit(propensity_features(tables, train_from, train_to))
+    scored = model.transform(propensity_features(tables, score_from, score_to))
     from pyspark.ml.functions import vector_to_array
 
     return scored.select("sale_id", vector_to_array("probability")[1].alias("claim_probability"))

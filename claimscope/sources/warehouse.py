@@ -56,10 +56,13 @@ def write_fact_layout(df: DataFrame, name: str, path: str) -> None:
 
 
 def read_warehouse(spark: SparkSession, warehouse: str) -> RetailTables:
-    """Read the stored tables (dropping the layout's partition column)."""
+    """Read the stored tables. The partition column of sales is kept aside for date filters."""
     from claimscope.tables import tables_from_frames
 
-    return tables_from_frames({name: spark.read.parquet(f"{warehouse}/{name}") for name in TABLE_NAMES})
+    frames = {name: spark.read.parquet(f"{warehouse}/{name}") for name in TABLE_NAMES}
+    tables = tables_from_frames(frames)
+    tables.sales_by_year = frames[SALES]
+    return tables
 
 
 def replace_tables(spark: SparkSession, tables: RetailTables, warehouse: str) -> None:

@@ -2,30 +2,21 @@
 
 Jobs that write tables take an output folder argument. When none is given,
 they write to a fresh folder under `spark.checkpoint.dir`, the shared folder
-the cluster names for checkpoints and intermediate tables. Only a local-mode
-session without that setting gets a temporary folder of its own; on a cluster
-the setting is required, because a machine-local folder would not be visible
-to other executors.
+the cluster names for checkpoints and intermediate tables. A session without
+that setting uses its warehouse folder, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session."""
+    """The folder for intermediate tables of this session."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="claimscope-")
-        spark.sparkContext.setCheckpointDir(local)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

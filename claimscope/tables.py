@@ -98,6 +98,7 @@ class RetailTables:
     products: DataFrame
     sales: DataFrame
     claims: DataFrame
+    sales_by_year: DataFrame | None = None
     _small: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -116,16 +117,24 @@ class RetailTables:
         return self._small[name]
 
     def _check_dimensions(self) -> None:
-        """Bound the row counts of all three dimension tables in one small job."""
-        limit = DIMENSION_ROW_LIMIT + 1
+        """Count the rows of all three dimension tables in one small job."""
         counts = None
         for name in DIMENSIONS:
-            c = self.table(name).limit(limit).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+            c = self.table(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
             counts = c if counts is None else counts.unionByName(c)
         rows = {r.t: r.n for r in counts.collect()}
-        for name in DIMENSIONS:
-            df = self.table(name)
-            self._small[name] = F.broadcast(df) if rows[name] <= DIMENSION_ROW_LIMIT else df
+        # Assigned as a whole, as jobs ask for dimensions from several threads.
+        self._small = {
+            name: F.broadcast(self.table(name)) if rows[name] <= DIMENSION_ROW_LIMIT else self.table(name)
+            for name in DIMENSIONS
+        }
+
+    def sales_since(self, day: str) -> DataFrame:
+        """Sales dated `day` (yyyy-mm-dd) or later. Reads only those years if the table is stored by year."""
+        recent = F.col("sale_date") >= F.lit(day).cast("date")
+        if self.sales_by_year is None:
+            return self.sales.where(recent)
+        return self.sales_by_year.where((F.col("year") >= int(day[:4])) & recent).select(*self.sales.columns)
 
     @property
     def spark(self) -> SparkSession:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,40 @@ def _newton_poisson(X, y, offset, iters=100):
     return beta
 
 
+def _raw_cells(folder):
+    """Units and claims per category and price band, counted from the files."""
+    rows = duckdb.sql(f"""
+        WITH units AS (
+            SELECT DISTINCT sale_id, category_name, CASE WHEN price < 500 THEN 0 WHEN price < 1000 THEN 1 WHEN price < 1500 THEN 2 ELSE 3 END AS band
+            FROM '{folder}/retail_sales.parquet' LEFT JOIN '{folder}/products.parquet' USING (product_id)
+            LEFT JOIN '{folder}/categories.parquet' USING (category_id)
+        ), filed AS (SELECT sale_id, count(DISTINCT claim_id) AS n FROM '{folder}/warranty_claims.parquet' GROUP BY sale_id)
+        SELECT category_name, count(*), coalesce(sum(n), 0) FROM units LEFT JOIN filed USING (sale_id) GROUP BY category_name, band
+    """)
+    return sorted((name or "", units, int(claims)) for name, units, claims in rows.fetchall())
+
+
+def test_cells_count_each_sales_claims(spark, sf001, odd_dir):
+    """A claim id that names several sales counts for each of them."""
+    for folder in (sf001, odd_dir):
+        cells = models.frequency_cells(read_tables(spark, folder)).collect()
+        found = {}
+        for c in cells:
+            found.setdefault(c.category_name or "", []).append((c.units, c.claims))
+        raw = {}
+        for name, units, claims in _raw_cells(folder):
+            raw.setdefault(name, []).append((units, claims))
+        named = {k: sorted(v) for k, v in found.items() if k}
+        assert named == {k: sorted(v) for k, v in raw.items() if k}
+
+
+def test_every_sale_of_the_period_is_scored(spark, odd_dir):
+    """Also sale ids that have another row before the period."""
+    scored = [r.sale_id for r in models.claim_propensity_model(spark, odd_dir).collect()]
+    due = duckdb.sql(f"SELECT DISTINCT sale_id FROM '{odd_dir}/retail_sales.parquet' WHERE sale_date BETWEEN '2023-01-01' AND '2023-09-30'")
+    assert sorted(scored) == sorted(r[0] for r in due.fetchall())
+
+
 def test_glm_matches_direct_fit(tables):
     """Relativities equal a Newton-Raphson Poisson fit on the same cells."""
     out = {(r.term, r.level): r for r in models.claim_frequency_glm(tables).collect()}
@@ -91,7 +126,7 @@ def _auc(labels, scores):
 
 def test_propensity_scores_held_out_sales(tables):
     scored = models.claim_propensity_model(tables)
-    labels = models.propensity_features(tables).select("sale_id", "label", "sale_date")
+    labels = models.propensity_features(tables, "2023-01-01", "2023-09-30").select("sale_id", "label", "sale_date")
     rows = (
         scored.join(labels, "sale_id")
         .where(F.col("sale_date").between(F.lit("2023-01-01").cast("date"), F.lit("2023-09-30").cast("date")))
