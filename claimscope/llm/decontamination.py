@@ -72,22 +72,24 @@ class BenchmarkIndex:
         split = [(i, hashes.of(text), question_and_answer(text)) for i, text in items]
         split = sorted(((i, w[w != 0], qa) for i, w, qa in split if w.any()), key=lambda x: (len(x[1]), x[0]))
         self.ids = [i for i, _, _ in split]
+        self.longest = max((len(w) for _, w, _ in split), default=WORDS)
+        if not split:
+            return
         self.parts = [tuple(shingles(h[h != 0]) for h in map(hashes.of, qa)) for _, _, qa in split]
         self.sizes = [tuple(min(WORDS, int(np.count_nonzero(hashes.of(x)))) for x in qa) for _, _, qa in split]
         lengths = np.array([len(w) for _, w, _ in split])
-        self.longest = int(lengths.max(initial=WORDS))
-        self.terms, term = np.unique(np.concatenate([w for _, w, _ in split] or [np.array([], np.uint64)]), return_inverse=True)
-        pairs, tf = np.unique(term * max(1, len(split)) + np.repeat(np.arange(len(split)), lengths), return_counts=True)
-        term, item = np.divmod(pairs, max(1, len(split)))
+        self.terms, term = np.unique(np.concatenate([w for _, w, _ in split]), return_inverse=True)
+        pairs, tf = np.unique(term * len(split) + np.repeat(np.arange(len(split)), lengths), return_counts=True)
+        term, item = np.divmod(pairs, len(split))
         df = np.bincount(term, minlength=len(self.terms))
         idf = np.log(1 + (len(split) - df + 0.5) / (df + 0.5))
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean())) if len(split) else tf * 1.0
+        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean()))
         self.item, self.weight = item, weight / np.bincount(item, weight)[item]
         self.starts = np.concatenate([[0], np.cumsum(df)])
 
         self.blocks = len(split) // ITEMS_PER_BLOCK + 1
         in_block, at = np.unique(term * self.blocks + item // ITEMS_PER_BLOCK, return_index=True)
-        highest = np.maximum.reduceat(self.weight, at) if len(at) else self.weight
+        highest = np.maximum.reduceat(self.weight, at)
         term, self.block = np.divmod(in_block, self.blocks)
         spread = np.bincount(term, minlength=len(self.terms))
         self.block_weight = highest
