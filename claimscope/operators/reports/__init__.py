@@ -9,14 +9,18 @@ aggregate that table with unrounded doubles:
 * claims are the group's rows that carry a claim (rows, not distinct ids),
 * the portfolio rate Pw is claims over all joined rows.
 
-For aggregation the joined table is built in a compact, weighted form: exact
-repeated sales rows and claim rows are first collapsed with a row count (on
-the map side, before any shuffle), the collapsed sides are joined on sale_id,
-and each joined row carries `_w = sale rows × claim rows`. Sums of rows,
-claims and units are weighted sums, so results equal those over the full
-table, while a group of copies never lands whole in one task. The join output
-is partitioned by sale_id, so distinct counts of sale ids per group are merged
-inside that partitioning and only partial counts per group are shuffled.
+A report by a column of the sale, store, product or category needs no joined
+table: a sale with n claim rows stands for n joined rows. `group_totals` sums
+the sales to one row per sale id and group, joins one row per sale id with its
+number of claims, and sums again. That reads the sales once, and neither side
+of the join gathers a sale's rows.
+
+Reports on the claims' own columns use the joined table in a compact, weighted
+form: exact repeated sales rows and claim rows are first collapsed with a row
+count (on the map side, before any shuffle), the collapsed sides are joined on
+sale_id, and each joined row carries `_w = sale rows × claim rows`. Every
+report also takes such a table as `wide`, so that a job can store it once and
+make all reports from it.
 """
 
 from __future__ import annotations
@@ -37,7 +41,6 @@ from claimscope.functions import (
     stage_order,
 )
 from claimscope.operators.base import left_join_splittable, null_safe_join, reads_tables, sql_text
-from claimscope.operators.exposure import entity_cell_sets, projected_distinct_counts
 from claimscope.operators.timing import DEFAULT_DAYS
 from claimscope.tables import RetailTables
 
@@ -72,12 +75,27 @@ DASHBOARD_DIMENSIONS = ("category_name", "product_name", "store_name", "country"
 
 WEIGHT = "_w"
 
+# Columns of the joined table that come from a claim.
+CLAIM_COLUMNS = ("claim_id", "claim_date", "repair_status", "has_claim", "days_to_claim")
+
 
 def oracle(name: str) -> str:
     """DuckDB statement that states what query `name` of this module returns."""
     return sql_text(__name__, name)
 
 
+def _sale_features() -> dict[str, Column]:
+    """Columns derived from a sales row and its product."""
+    months_ago = months_since_launch(F.col("sale_date"), F.col("launch_date"))
+    return {
+        "sale_year": F.year("sale_date"),
+        "sale_month": F.date_format("sale_date", "yyyy-MM"),
+        "launch_months_ago": months_ago,
+        "price_segment": price_band_report(F.col("price")),
+        "lifecycle_stage": stage_calendar(months_ago),
+    }
+
+
 def _features(sales: DataFrame, claims: DataFrame, tables: RetailTables) -> DataFrame:
     stores = tables.dim("stores")
     products = tables.dim("products")
@@ -88,16 +106,11 @@ def _features(sales: DataFrame, claims: DataFrame, tables: RetailTables) -> Data
         .join(categories, "category_id", "left")
     )
     joined = left_join_splittable(described, claims, "sale_id")
-    months_ago = months_since_launch(F.col("sale_date"), F.col("launch_date"))
     return joined.withColumns(
         {
             "has_claim": F.col("claim_id").isNotNull().cast("int"),
             "days_to_claim": F.datediff("claim_date", "sale_date"),
-            "sale_year": F.year("sale_date"),
-            "sale_month": F.date_format("sale_date", "yyyy-MM"),
-            "launch_months_ago": months_ago,
-            "price_segment": price_band_report(F.col("price")),
-            "lifecycle_stage": stage_calendar(months_ago),
+            **_sale_features(),
         }
     )
 
@@ -125,13 +138,7 @@ def _as_weighted(wide: DataFrame) -> DataFrame:
     return wide if WEIGHT in wide.columns else wide.withColumn(WEIGHT, F.lit(1).cast("bigint"))
 
 
-def _wide(tables_or_wide) -> DataFrame:
-    if isinstance(tables_or_wide, DataFrame):
-        return _as_weighted(tables_or_wide)
-    return weighted_features(tables_or_wide)
-
-
-def _rows(w: Column | None = None) -> Column:
+def _rows() -> Column:
     return F.sum(F.col(WEIGHT))
 
 
@@ -152,27 +159,78 @@ def portfolio_rate(wide: DataFrame) -> DataFrame:
     return _as_weighted(wide).agg(_rate(_claims(), _rows()).alias("pw"))
 
 
-def group_risk(wide: DataFrame, group_col: str, *, min_exposure: int = 100, units: bool = True) -> DataFrame:
-    """Exposure, claims, units and unrounded claim frequency per value of `group_col`."""
-    aggs = [F.count_distinct("sale_id").alias("sales_exposure"), _claims().cast("bigint").alias("claims")]
-    if units:
-        aggs.append(_units().alias("units_sold"))
-    out = wide.groupBy(group_col).agg(*aggs)
-    out = out.where(F.col("sales_exposure") >= min_exposure)
-    return out.withColumn("claim_rate_pct", _rate(F.col("claims"), F.col("sales_exposure")))
+def _sales_with(tables: RetailTables, column: str) -> DataFrame:
+    """Every sales row with `column`, joined to no more dimension tables than that column needs."""
+    sales, stores, products, categories = tables.sales, *map(tables.dim, ("stores", "products", "categories"))
+    if column in sales.columns or column in ("sale_year", "sale_month"):
+        found = sales
+    elif column in stores.columns:
+        found = sales.join(stores, "store_id", "left")
+    else:
+        found = sales.join(products, "product_id", "left")
+        if column not in products.columns and column in categories.columns:
+            found = found.join(categories, "category_id", "left")
+    return found.withColumn(column, _sale_features().get(column, F.col(column)))
 
 
-def score(table: DataFrame, pw: DataFrame, group_col: str) -> DataFrame:
-    """Add the difference from Pw, the relative risk index and the grouping column's name."""
+def group_totals(source: RetailTables | DataFrame, group_col: str | None = None) -> DataFrame:
+    """`sales_exposure`, `claims`, `units_sold` and joined `rows` per value of `group_col`, or over all rows.
+
+    `source` is the retail tables, or a joined table. Null values form their own
+    group. A null sale id adds rows and units but no exposure.
+    """
+    keys = [group_col] if group_col else []
+    if not isinstance(source, DataFrame) and group_col in CLAIM_COLUMNS:
+        source = weighted_features(source)
+    if isinstance(source, DataFrame):
+        return _as_weighted(source).groupBy(*keys).agg(
+            F.count_distinct("sale_id").alias("sales_exposure"),
+            F.coalesce(_claims(), F.lit(0)).cast("bigint").alias("claims"),
+            _units().alias("units_sold"),
+            F.coalesce(_rows(), F.lit(0)).alias("rows"),
+        )
+    sales = _sales_with(source, group_col) if group_col else source.sales
+    # A grouping by sale_id itself must not name that column twice.
+    per_sale = sales.groupBy(*dict.fromkeys(["sale_id", *keys])).agg(
+        F.count(F.lit(1)).alias("_sales"), F.sum(F.col("quantity").cast("long")).alias("_units")
+    )
+    per_claimed = source.claims.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("_claim_rows"), F.count("claim_id").alias("_claims")
+    )
+    joined = per_sale.join(per_claimed, "sale_id", "left")
+    times = F.coalesce("_claim_rows", F.lit(1))
+    return joined.groupBy(*keys).agg(
+        F.count("sale_id").alias("sales_exposure"),
+        F.coalesce(F.sum(F.col("_sales") * F.coalesce("_claims", F.lit(0))), F.lit(0)).alias("claims"),
+        F.coalesce(F.sum(F.col("_units") * times), F.lit(0)).alias("units_sold"),
+        F.coalesce(F.sum(F.col("_sales") * times), F.lit(0)).alias("rows"),
+    )
+
+
+def group_risk(
+    source: RetailTables | DataFrame, group_col: str, *, min_exposure: int = 100, units: bool = True
+) -> DataFrame:
+    """Exposure, claims, units and unrounded claim frequency per value of `group_col`, and the portfolio rate `pw`.
+
+    The portfolio rate sums the groups, one row per value, so the sales aren't read again for it.
+    """
+    everything = Window.partitionBy()
+    pw = _rate(F.sum("claims").over(everything), F.sum("rows").over(everything))
+    out = group_totals(source, group_col).withColumn("pw", pw).where(F.col("sales_exposure") >= min_exposure)
+    cols = [group_col, "sales_exposure", "claims", *(["units_sold"] if units else [])]
+    return out.select(*cols, _rate(F.col("claims"), F.col("sales_exposure")).alias("claim_rate_pct"), "pw")
+
+
+def score(table: DataFrame, group_col: str) -> DataFrame:
+    """Replace `pw` by the difference from it, the relative risk index and the grouping column's name."""
     diff = F.col("claim_rate_pct") - F.col("pw")
-    scored = table.crossJoin(F.broadcast(pw)).withColumns(
+    return table.withColumns(
         {
             "difference_from_portfolio_pct_points": diff,
             "relative_risk_index": diff * F.sqrt(F.col("sales_exposure").cast("double")),
             "group_type": F.lit(group_col),
         }
-    )
-    return scored.drop("pw")
+    ).drop("pw")
 
 
 def _by_index(df: DataFrame, key: str) -> DataFrame:
@@ -182,66 +240,63 @@ def _by_index(df: DataFrame, key: str) -> DataFrame:
 @reads_tables
 def segment_risk_table(tables: RetailTables, *, group_col: str = "repair_status", min_exposure: int = 100) -> DataFrame:
     """Exposure, claims, units and unrounded claim frequency for any column of the joined table."""
-    out = group_risk(_wide(tables), group_col, min_exposure=min_exposure)
+    out = group_risk(tables, group_col, min_exposure=min_exposure)
     return out.select(group_col, "sales_exposure", "claims", "units_sold", "claim_rate_pct").orderBy(
         F.desc("claim_rate_pct"), F.desc("sales_exposure"), F.asc_nulls_last(group_col)
     )
 
 
-def scored_report(wide: DataFrame, group_col: str, *, min_exposure: int = 100, units: bool = True) -> DataFrame:
-    """`group_risk` scored against the portfolio rate of the same joined table."""
-    wide = _as_weighted(wide)
-    table = group_risk(wide, group_col, min_exposure=min_exposure, units=units)
-    cols = [group_col, "sales_exposure", "claims", *(["units_sold"] if units else []), "claim_rate_pct"]
-    scored = score(table.select(*cols), portfolio_rate(wide), group_col)
-    return _by_index(scored, group_col)
+def scored_report(
+    source: RetailTables | DataFrame, group_col: str, *, min_exposure: int = 100, units: bool = True
+) -> DataFrame:
+    """`group_risk` scored against the portfolio rate of the same joined rows."""
+    return _by_index(score(group_risk(source, group_col, min_exposure=min_exposure, units=units), group_col), group_col)
 
 
 @reads_tables
 def score_against_portfolio(tables: RetailTables, *, group_col: str = "city", min_exposure: int = 100) -> DataFrame:
     """Segment risk for `group_col` with its difference from Pw and relative risk index."""
-    return scored_report(_wide(tables), group_col, min_exposure=min_exposure)
+    return scored_report(tables, group_col, min_exposure=min_exposure)
 
 
 @reads_tables
 def report_portfolio(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Distinct sales, claim rows and the claim rate over joined rows."""
-    w = _wide(wide if wide is not None else tables)
-    return w.agg(
-        F.count_distinct("sale_id").alias("total_sales"),
-        F.coalesce(_claims(), F.lit(0)).cast("bigint").alias("total_claims"),
-        _rate(_claims(), _rows()).alias("overall_claim_rate_pct"),
+    return group_totals(tables if wide is None else wide).select(
+        F.col("sales_exposure").alias("total_sales"),
+        F.col("claims").alias("total_claims"),
+        _rate(F.col("claims"), F.col("rows")).alias("overall_claim_rate_pct"),
     )
 
 
 @reads_tables
 def report_category_risk(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Category-name risk scored against the portfolio (exposure ≥ 100)."""
-    return scored_report(_wide(wide if wide is not None else tables), "category_name")
+    return scored_report(tables if wide is None else wide, "category_name")
 
 
 @reads_tables
 def report_product_risk(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Product-name risk (namesakes merged) scored against the portfolio (exposure ≥ 100)."""
-    return scored_report(_wide(wide if wide is not None else tables), "product_name")
+    return scored_report(tables if wide is None else wide, "product_name")
 
 
 @reads_tables
 def report_store_risk(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Store-name risk (namesakes merged) scored against the portfolio (exposure ≥ 100)."""
-    return scored_report(_wide(wide if wide is not None else tables), "store_name")
+    return scored_report(tables if wide is None else wide, "store_name")
 
 
 @reads_tables
 def report_country_risk(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Country risk scored against the portfolio (exposure ≥ 100)."""
-    return scored_report(_wide(wide if wide is not None else tables), "country")
+    return scored_report(tables if wide is None else wide, "country")
 
 
 @reads_tables
 def report_price_risk(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Price-band risk scored against the portfolio, with no threshold and no units."""
-    return scored_report(_wide(wide if wide is not None else tables), "price_segment", min_exposure=0, units=False)
+    return scored_report(tables if wide is None else wide, "price_segment", min_exposure=0, units=False)
 
 
 @reads_tables
@@ -249,8 +304,8 @@ def report_lifecycle_risk(
     tables: RetailTables, *, wide: DataFrame | None = None, labels: Sequence[str] = STAGE_LABELS
 ) -> DataFrame:
     """Unrounded claim frequency per calendar-month lifecycle stage."""
-    w = _wide(wide if wide is not None else tables).where(F.col("lifecycle_stage").isNotNull())
-    out = group_risk(w, "lifecycle_stage", min_exposure=0, units=False)
+    out = group_risk(tables if wide is None else wide, "lifecycle_stage", min_exposure=0, units=False)
+    out = out.where(F.col("lifecycle_stage").isNotNull())
     return out.select("lifecycle_stage", "sales_exposure", "claims", "claim_rate_pct").orderBy(
         stage_order(F.col("lifecycle_stage"), labels)
     )
@@ -259,8 +314,7 @@ def report_lifecycle_risk(
 @reads_tables
 def report_monthly_trend(tables: RetailTables, *, wide: DataFrame | None = None) -> DataFrame:
     """Unrounded claim frequency per month of sale, the previous month's rate and the relative change."""
-    w = _wide(wide if wide is not None else tables)
-    monthly = group_risk(w, "sale_month", min_exposure=0, units=False)
+    monthly = group_risk(tables if wide is None else wide, "sale_month", min_exposure=0, units=False)
     prev = F.lag("claim_rate_pct").over(Window.orderBy(F.asc_nulls_last("sale_month")))
     out = monthly.withColumn("prev_claim_rate_pct", prev).withColumn(
         "month_over_month_change_pct",
@@ -283,9 +337,17 @@ def report_claim_timing(
     tables: RetailTables, *, wide: DataFrame | None = None, days: Sequence[int] = DEFAULT_DAYS
 ) -> DataFrame:
     """Unrounded shares within each limit, mean and median delay over claim rows with a valid delay."""
-    w = _wide(wide if wide is not None else tables)
+    if wide is None:
+        sold = tables.sales.groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("_sold"))
+        filed = tables.claims.where("claim_id IS NOT NULL").groupBy("sale_id", "claim_date")
+        pairs = sold.join(filed.agg(F.count(F.lit(1)).alias("_filed")), "sale_id")
+        wide = pairs.select(
+            F.lit(1).alias("has_claim"),
+            F.datediff("claim_date", "sale_date").alias("days_to_claim"),
+            (F.col("_sold") * F.col("_filed")).alias(WEIGHT),
+        )
     hist = (
-        w.where((F.col("has_claim") == 1) & (F.col("days_to_claim") >= 0))
+        _as_weighted(wide).where((F.col("has_claim") == 1) & (F.col("days_to_claim") >= 0))
         .groupBy(F.col("days_to_claim").alias("lag"))
         .agg(F.sum(WEIGHT).alias("pairs"))
     )
@@ -322,10 +384,8 @@ def report_stress_long(
     tables: RetailTables, *, wide: DataFrame | None = None, growth: Sequence[float] = (0.10, 0.20, 0.30)
 ) -> DataFrame:
     """One row per claim-growth scenario: grown claims, new claim rate and extra claims."""
-    w = _wide(wide if wide is not None else tables)
-    base = w.agg(
-        F.coalesce(_claims(), F.lit(0)).cast("double").alias("base_claims"),
-        F.count_distinct("sale_id").alias("base_exposure"),
+    base = group_totals(tables if wide is None else wide).select(
+        F.col("claims").cast("double").alias("base_claims"), F.col("sales_exposure").alias("base_exposure")
     )
     scenarios = F.explode(
         F.array(*[F.struct(F.lit(round(100 * g, 10)).alias("pct"), F.lit(1.0 + g).alias("factor")) for g in growth])
@@ -354,28 +414,29 @@ def segment_risk_all_dimensions(
     Claims, units and rows are additive, so each joined row contributes its
     weighted sums to one (group_type, group_value) per dimension and they are
     combined on the map side. Exposure is not additive: each sale id is
-    reduced once to the set of its distinct dimension values, de-duplicated
-    per dimension inside that row, and only per-group counts are shuffled.
+    reduced once to one set of distinct values per dimension (never to their
+    combinations), and only per-group counts are shuffled.
     """
-    w = _wide(wide if wide is not None else tables)
+    w = _as_weighted(weighted_features(tables) if wide is None else wide)
     dims = list(dimensions)
-    values = [F.col(d).cast("string").alias(d) for d in dims]
-    per_dim = F.explode(
-        F.array(*[F.struct(F.lit(d).alias("group_type"), F.col(d).cast("string").alias("group_value")) for d in dims])
-    ).alias("g")
+    cells = [F.struct(F.lit(d).alias("group_type"), F.col(d).cast("string").alias("group_value")) for d in dims]
+    per_dim = F.explode(F.array(*cells)).alias("g")
     additive = (
         w.select("has_claim", "quantity", WEIGHT, per_dim)
         .groupBy(F.col("g.group_type").alias("group_type"), F.col("g.group_value").alias("group_value"))
         .agg(_claims().cast("bigint").alias("claims"), _units().alias("units_sold"))
     )
-    sale_cells = entity_cell_sets(w.select("sale_id", *values), "sale_id", dims)
-    exposure = projected_distinct_counts(sale_cells, "cells", dims, [(d, [d]) for d in dims], "sales_exposure")
-    value = F.col(dims[0])
-    for d in dims[1:]:
-        value = F.when(F.col("level") == d, F.col(d)).otherwise(value)
-    exposure = exposure.select(F.col("level").alias("group_type"), value.alias("group_value"), "sales_exposure")
+    sets = [f"_{d}" for d in dims]
+    sales = w.where(F.col("sale_id").isNotNull()).groupBy("sale_id")
+    sales = sales.agg(*[F.collect_set(cell).alias(name) for cell, name in zip(cells, sets)])
+    exposure = (
+        sales.select(F.explode(F.concat(*sets)).alias("g"))
+        .groupBy(F.col("g.group_type").alias("group_type"), F.col("g.group_value").alias("group_value"))
+        .agg(F.count(F.lit(1)).alias("sales_exposure"))
+    )
     table = (
-        null_safe_join(exposure, additive, ["group_type", "group_value"], "inner")
+        null_safe_join(additive, exposure, ["group_type", "group_value"], "left")
+        .withColumn("sales_exposure", F.coalesce("sales_exposure", F.lit(0)))
         .where(F.col("sales_exposure") >= min_exposure)
         .withColumn("claim_rate_pct", _rate(F.col("claims"), F.col("sales_exposure")))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimscope.catalog import ANALYSES
-from claimscope.operators import business, risk
+from claimscope.operators import business, reports, risk
 from claimscope.tables import read_tables
 
 # Analyses that write tables or fit models run jobs while they build; their plans are checked elsewhere.
@@ -58,3 +58,22 @@ def test_windows_run_over_aggregates(tables):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     window_at = plan.index("Window")
     assert "Aggregate" in plan[window_at:]
+
+
+@pytest.mark.parametrize(
+    "fn",
+    [
+        reports.report_category_risk,
+        reports.report_product_risk,
+        reports.report_store_risk,
+        reports.report_country_risk,
+        reports.report_price_risk,
+        reports.report_monthly_trend,
+    ],
+)
+def test_reports_read_and_sort_out_sales_once(tables, fn):
+    """One scan of the sales, one join by sale id, and only the columns in use."""
+    plan = fn(tables)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "quantity" in line]
+    assert len(scans) == 1
+    assert sum("Join" in line and "sale_id" in line for line in plan.splitlines()) == 1

@@ -80,6 +80,9 @@ CASES = [
     (business, "lifecycle_claim_incidence"),
     (reports, "report_category_risk"),
     (reports, "report_portfolio"),
+    (reports, "report_monthly_trend"),
+    (reports, "report_claim_timing"),
+    (reports, "segment_risk_all_dimensions"),
 ]
 
 
