@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.llm.batches import add_columns
-from claimscope.llm.shingles import WORDS, WordHashes, shingles
+from claimscope.llm.shingles import WORDS, shingles, word_hashes
 
 K1, B = 1.2, 0.75
 # Share of an item's score for itself that a passage must reach.
@@ -68,15 +68,14 @@ class BenchmarkIndex:
     """Postings and block maxima of a list of (item id, text) pairs."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        hashes = WordHashes()
-        split = [(i, hashes.of(text), question_and_answer(text)) for i, text in items]
+        split = [(i, word_hashes(text), question_and_answer(text)) for i, text in items]
         split = sorted(((i, w[w != 0], qa) for i, w, qa in split if w.any()), key=lambda x: (len(x[1]), x[0]))
         self.ids = [i for i, _, _ in split]
         self.longest = max((len(w) for _, w, _ in split), default=WORDS)
         if not split:
             return
-        self.parts = [tuple(shingles(h[h != 0]) for h in map(hashes.of, qa)) for _, _, qa in split]
-        self.sizes = [tuple(min(WORDS, int(np.count_nonzero(hashes.of(x)))) for x in qa) for _, _, qa in split]
+        self.parts = [tuple(shingles(h[h != 0]) for h in map(word_hashes, qa)) for _, _, qa in split]
+        self.sizes = [tuple(min(WORDS, int(np.count_nonzero(word_hashes(x)))) for x in qa) for _, _, qa in split]
         lengths = np.array([len(w) for _, w, _ in split])
         self.terms, term = np.unique(np.concatenate([w for _, w, _ in split]), return_inverse=True)
         pairs, tf = np.unique(term * len(split) + np.repeat(np.arange(len(split)), lengths), return_counts=True)
@@ -172,10 +171,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in part.collect()]))
 
         def start(index=index):
-            hashes = WordHashes()
-
             def search(texts):
-                words = map(hashes.of, texts)
+                words = map(word_hashes, texts)
                 return [pa.array(index.value.search([w[w != 0] for w in words]), _LEAKS)]
 
             return search

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from claimscope.llm.batches import add_columns
 from claimscope.llm.components import components
-from claimscope.llm.shingles import WordHashes, mix, shingles
+from claimscope.llm.shingles import mix, shingles, word_hashes
 from claimscope.storage import run_folder, write_table
 
 SIMILARITY = 0.8
@@ -89,12 +89,10 @@ def _per_text(texts: DataFrame, name: str, kind: pa.DataType, spark_kind: T.Data
     """`text_id` and an array for each text, made by `compute` from its cells of weight (empty without words)."""
 
     def start():
-        hashes = WordHashes()
-
         def run(values):
             cells = []
             for value in values:
-                words = hashes.of(value)
+                words = word_hashes(value)
                 found = shingles(words[words != 0])
                 cells.append(weighted_cells(found) if len(found) else found)
             made = iter(compute([c for c in cells if len(c)]) if any(map(len, cells)) else ())

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import re
+from functools import lru_cache
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 WORDS = 5
-CACHED = 200_000
-_SKIPPED = re.compile(r"[\W_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -20,21 +17,48 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """A 64-bit hash for each word, without case and punctuation; 0 if nothing is left."""
+@lru_cache(1)
+def _kinds() -> np.ndarray:
+    """For each code point: 0 for white space, 2 for letters and digits, 1 for all others."""
+    points = [chr(i) for i in range(0x110000)]
+    spaces, letters = (np.fromiter(map(test, points), np.int8, len(points)) for test in (str.isspace, str.isalnum))
+    return 1 - spaces + letters
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED:
-            self.clear()
-        plain = word.lower() if word.isalpha() else _SKIPPED.sub("", word).lower()
-        value = xxh3_64_intdigest(plain.encode("utf-8", "replace")) | 1 if plain else 0
-        self[word] = value
-        return value
 
-    def of(self, text: str | None) -> np.ndarray:
-        """One hash for each run of characters without white space."""
-        words = (text or "").split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code points, which of them are letters or digits, and where each run without white space begins and ends."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
+    kinds = np.zeros(len(codes) + 2, np.int8)
+    _kinds().take(codes, out=kinds[1:-1], mode="clip")
+    inside = kinds > 0
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return codes, kinds[1:-1] == 2, edges[::2], edges[1::2]
+
+
+def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words with a letter or digit begin and end."""
+    _, kept, begins, ends = _words(text)
+    if not len(begins):
+        return begins, ends
+    found = np.logical_or.reduceat(kept, begins)
+    return begins[found], ends[found]
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash for each run of characters without white space, of its letters and digits
+    without case; 0 if it has none."""
+    codes, kept, begins, _ = _words((text or "").lower())
+    hashes = np.zeros(len(begins), np.uint64)
+    if kept.any():
+        sizes = np.add.reduceat(kept, begins, dtype=np.int64)
+        found = sizes > 0
+        sizes = sizes[found]
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(first[-1] + sizes[-1]) - np.repeat(first, sizes)
+        weights = mix(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
+        sums = np.add.reduceat(codes[kept].astype(np.uint64) * weights[place], first)
+        hashes[found] = mix(sums) | np.uint64(1)
+    return hashes
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
