@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimscope.operators import business, profiles, quality, reports, risk
 from claimscope.operators.base import reads_tables, sql_text
 from claimscope.operators.exposure import portfolio
-from claimscope.storage import run_folder, write_table
+from claimscope.storage import delete_own_folder, run_folder, write_table
 from claimscope.tables import RetailTables
 
 PROFILE_QUERIES = (
@@ -172,10 +172,9 @@ def actuarial_report_job(spark: SparkSession, csv_folder: str, output: str) -> D
     index column and an empty field for null. Returns each file's data rows.
     """
     from claimscope.sources.csv import load_named_csv
-    from claimscope.storage import delete_own_folder
 
     tables = load_named_csv(spark, csv_folder)
-    joined_path = f"{output}/_joined_sale_claims"
+    joined_path = run_folder(spark, "joined-sale-claims")
     wide = write_table(reports.weighted_features(tables), joined_path)
     names = []
     for file_name, fn in reports.REPORT_FILES:
@@ -192,20 +191,15 @@ def actuarial_report_job(spark: SparkSession, csv_folder: str, output: str) -> D
 
 
 def _write_single_csv(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write a small, ordered result as one CSV file at `path`."""
-    from claimscope.storage import delete_own_folder
-
-    parts = f"{path}.parts"
+    """Write a small, ordered result as one CSV file at `path`, over an earlier one."""
     from claimscope.sources.csv import CSV_OPTIONS
 
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS, nullValue="").csv(parts)
+    parts = run_folder(spark, "report-csv")
+    df.coalesce(1).write.options(**CSV_OPTIONS, nullValue="").csv(parts)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(parts)
-    fs = src_dir.getFileSystem(conf)
-    part = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")][0]
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(part, target)
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (parts, path))
+    files = source.getFileSystem(conf)
+    part = [s.getPath() for s in files.listStatus(source) if s.getPath().getName().startswith("part-")][0]
+    jvm.org.apache.hadoop.fs.FileUtil.copy(files, part, target.getFileSystem(conf), target, False, True, conf)
     delete_own_folder(spark, parts)
