@@ -8,14 +8,15 @@ the probability of their weighted Jaccard similarity. The number of darts for a
 text depends on the signature's length, not on the product of both lengths.
 
 Texts that agree on a whole band of coordinates are compared shingle by
-shingle, and those with a similarity of at least 0.8 are linked.
+shingle until they are of one class or all pairs have been compared. Those with
+a similarity of at least 0.8 are linked.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,19 +104,33 @@ def _per_text(texts: DataFrame, name: str, kind: pa.DataType, spark_kind: T.Data
     return add_columns(texts, "text", T.StructType([T.StructField(name, T.ArrayType(spark_kind))]), start, ["text_id"])
 
 
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the cells in the columns `a` and `b` reach the similarity, which sizes too far apart rule out."""
+    shared = F.size(F.array_intersect(a, b))
+    near = F.least(F.size(a), F.size(b)) >= similarity * F.greatest(F.size(a), F.size(b))
+    return near & (shared >= similarity * (F.size(a) + F.size(b) - shared))
+
+
+def _rooted(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """`texts` with the `root` of each one's class so far, which is its own id if it isn't linked."""
+    joined = texts.join(roots, F.col("text_id") == F.col("node"), "left")
+    return joined.withColumn("root", F.coalesce("root", "text_id")).drop("node")
+
+
 def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (`low`, `high`) between different texts of a table (`text_id`, `text`) that may repeat.
+    """Classes (`node`, `root`) of the linked texts of a table (`text_id`, `text`) that may repeat.
 
-    In each bucket of texts that share a band, every text is compared with the
-    bucket's lowest and highest id, not with all others. With 20 bands, texts of
-    one group meet in many buckets with different ends.
+    They are those that come from comparing all texts of each bucket, where a
+    bucket is the texts that share a band. First every text is compared with
+    the bucket's lowest and highest id, which is enough for most. Then
+    `_link_the_rest` compares those that are still of different classes.
     """
     spark = texts.sparkSession
     folder = run_folder(spark, "near-duplicates")
     banded = _per_text(texts, "bands", pa.int64(), T.LongType(), bands)
     banded = write_table(banded.groupBy("text_id").agg(F.first("bands").alias("bands")), f"{folder}/bands")
     bucketed = banded.select("text_id", F.explode("bands").alias("band"))
-    ends = bucketed.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+    ends = bucketed.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.count("*").alias("n"))
     ends = write_table(ends.where("low < high"), f"{folder}/ends")
     met = bucketed.join(ends, "band").select("text_id", F.explode(F.array("low", "high")).alias("other"))
     pairs = met.where("text_id != other").select(
@@ -130,8 +145,44 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     sides = pairs.join(cells.select(F.col("text_id").alias("high"), F.col("cells").alias("a")), "high").join(
         cells.select(F.col("text_id").alias("low"), F.col("cells").alias("b")), "low"
     )
-    shared = F.size(F.array_intersect("a", "b"))
-    return sides.where(shared >= similarity * (F.size("a") + F.size("b") - shared)).select("low", "high")
+    roots = write_table(components(sides.where(_alike("a", "b", similarity)).select("low", "high")), f"{folder}/roots")
+    # Up to three texts have all been compared with each other.
+    between = bucketed.join(ends.where("n > 3"), "band").where("text_id != low and text_id != high").select("band", "text_id")
+    return _link_the_rest(between, cells, roots, similarity, folder)
+
+
+def _link_the_rest(between: DataFrame, cells: DataFrame, roots: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """`roots` after comparing all texts of each bucket (`band`, `text_id`) that are of different classes.
+
+    The texts of a bucket's largest class need no comparison with each other, so
+    each of the others takes its turn to be compared with all that are left.
+    Few have the first turn, and each later turn has 64 times as many, so that
+    links found early save comparisons.
+    """
+    members = write_table(_rooted(between, roots), f"{folder}/members")
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
+    sizes = sizes.select("band", F.col("largest.root").alias("main"), (F.col("n") - F.col("largest.n")).alias("others"))
+    sizes = write_table(sizes.where("others > 0"), f"{folder}/mixed")
+    # Places are spread evenly by hash; the largest class comes after all others and never has a turn.
+    place = F.pmod(F.xxhash64("text_id", "band"), F.lit(2**40)) / 2**40 * F.col("others")
+    placed = members.join(sizes, "band").withColumn("place", F.when(F.col("root") != F.col("main"), place))
+    turns = F.floor(F.log(64.0, F.when(F.col("place") < 1, 1.0).otherwise(F.col("place"))))
+    placed = placed.select("band", "text_id", "place", turns.alias("turn"))
+    placed = write_table(placed, f"{folder}/placed")
+    last = placed.agg(F.max("turn")).first()[0]
+    for turn in range(0 if last is None else last + 1):
+        left = _rooted(placed.where(F.col("turn").isNull() | (F.col("turn") >= turn)), roots).join(cells, "text_id")
+        now = left.where(F.col("turn") == turn).select(
+            "band", *(F.col(c).alias(f"_{c}") for c in ("text_id", "place", "root", "cells"))
+        )
+        later = F.col("place").isNull() | (F.struct("place", "text_id") > F.struct("_place", "_text_id"))
+        met = left.join(now, "band").where(later & (F.col("root") != F.col("_root")) & _alike("cells", "_cells", similarity))
+        links = write_table(met.select(F.col("root").alias("low"), F.col("_root").alias("high")).distinct(), f"{folder}/links-{turn}")
+        if not links.isEmpty():
+            known = roots.select(F.col("root").alias("low"), F.col("node").alias("high"))
+            roots = write_table(components(known.unionByName(links)), f"{folder}/roots-{turn}")
+    return roots
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -143,7 +194,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     folder = run_folder(docs.sparkSession, "near-duplicate-classes")
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text")
-    roots = write_table(components(similar_texts(texts, similarity)), f"{folder}/roots")
+    roots = similar_texts(texts, similarity)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"))
     rooted = rows.join(roots, F.col("text_id") == F.col("node"), "left").select(
         "doc_id", "text_id", F.coalesce("root", "text_id").alias("root")

@@ -81,6 +81,22 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.keep_one_of_each(spark, docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_within_a_crowded_template(spark):
+    template, texts = prose(20, 240), []
+    for i in range(150):
+        own = prose(1000 + i, 40)
+        texts += [" ".join([*template, *own]), " ".join([*template, *own[:14], *prose(3000 + i, 26)])]
+    cells = [set(near_duplicates.weighted_cells(near_duplicates.shingles(near_duplicates.word_hashes(t))).tolist()) for t in texts]
+    expected = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(cells[a] & cells[b]) >= 0.8 * len(cells[a] | cells[b]) and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if x == high else x for x in expected]
+    assert len(set(expected)) == 150
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert [classes[i] for i in range(len(texts))] == expected
+
+
 def test_dart_signatures_estimate_similarity():
     cells = near_duplicates.mix(np.arange(1, 401, dtype=np.uint64))
     other = np.concatenate([cells[:360], near_duplicates.mix(np.arange(1000, 1040, dtype=np.uint64))])
