@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from claimscope.storage import run_folder, write_table
 
 CRLF = "\r\n"
-START = "WARC/1.1\r\n"
+VERSION = "WARC/1.1"
+START = VERSION + CRLF
 # Payloads smaller than this are always stored, as a revisit would save nothing.
 REVISIT_BYTES = 1000
 
@@ -45,16 +46,15 @@ def mark_revisits(captures: DataFrame, order: str, payload: str = "payload") ->
 def http_response(payload: Column, stored: Column) -> Column:
     """An HTTP response with a UTF-8 page; only its header where the payload isn't `stored`.
 
-    A page that contains the start of a WARC record is sent in chunks that end
+    A page that contains the version of a WARC record is sent in chunks that end
     inside it, so that readers can find records by their start.
     """
     payload = F.coalesce(payload, F.lit(""))
-    mark = CRLF * 2 + "WARC/"
-    parts = F.split(payload, mark.replace("/", "[/]"))
+    parts = F.split(payload, VERSION.replace(".", "[.]"))
     pieces = F.transform(
         parts,
         lambda part, i: F.concat(
-            F.when(i > 0, "WARC/").otherwise(""), part, F.when(i < F.size(parts) - 1, CRLF * 2).otherwise("")
+            F.when(i > 0, VERSION[4:]).otherwise(""), part, F.when(i < F.size(parts) - 1, VERSION[:4]).otherwise("")
         ),
     )
     chunks = F.transform(
@@ -64,14 +64,16 @@ def http_response(payload: Column, stored: Column) -> Column:
     size = F.concat(F.lit(f"{head}Content-Length: "), F.octet_length(payload), F.lit(CRLF * 2))
     return (
         F.when(~stored, size)
-        .when(F.contains(payload, F.lit(mark)), F.concat(F.lit(f"{head}Transfer-Encoding: chunked{CRLF * 2}"), F.array_join(chunks, ""), F.lit(f"0{CRLF * 2}")))
+        .when(F.contains(payload, F.lit(VERSION)), F.concat(F.lit(f"{head}Transfer-Encoding: chunked{CRLF * 2}"), F.array_join(chunks, ""), F.lit(f"0{CRLF * 2}")))
         .otherwise(F.concat(size, payload))
     )
 
 
 def record(kind: Column | str, record_id: Column, block: Column, content_type: str, **fields: Column) -> Column:
     """The text of one WARC record. `fields` are further header fields, `_` for `-`; null ones are left out."""
-    lines = [F.concat(F.lit(f"{name.replace('_', '-')}: "), value, F.lit(CRLF)) for name, value in fields.items()]
+    # A space, which readers drop, keeps a value that ends in the version from looking like a record's first line.
+    end = lambda value: F.when(F.endswith(value, F.lit(VERSION)), f" {CRLF}").otherwise(CRLF)
+    lines = [F.concat(F.lit(f"{name.replace('_', '-')}: "), value, end(value)) for name, value in fields.items()]
     kind = F.lit(kind) if isinstance(kind, str) else kind
     return F.concat(
         F.lit(f"{START}WARC-Type: "), kind, F.lit(f"{CRLF}WARC-Record-ID: <"), record_id, F.lit(f">{CRLF}"),
@@ -103,8 +105,8 @@ def _joined_chunks(body: bytes) -> bytes:
 
 
 def parse_record(value: bytes) -> tuple:
-    """One record without its first line, as a row of `RECORD`."""
-    header, _, rest = value.removeprefix(START.encode()).partition(b"\r\n\r\n")
+    """One record without its first line, as a row of `RECORD`. Line breaks after the block are left out."""
+    header, _, rest = value.partition(b"\r\n\r\n")
     fields = _fields(header)
     one = lambda name: fields.get(name, [None])[0]
     kind, size = one("warc-type"), int(one("content-length") or 0)
@@ -132,10 +134,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     `block` is the page of a response, null for a revisit, and the whole block
     of other records. `payload_bytes` and `payload_digest` are of the full
     payload, which a revisit only names. Files are read as a stream of records,
-    so their size doesn't matter. `complete` is false where a record is shorter
-    than it says, as when a foreign page holds the start of another record.
+    so their size doesn't matter. They are split at the first line of a record
+    alone: with the line breaks before it, which the end of a block can extend,
+    Spark misses some that lie across two of its buffers. `complete` is false
+    where a record is shorter than it says, as when a foreign page holds the
+    start of another record.
     """
-    lines = spark.read.text(path, lineSep=CRLF * 2 + START).select(F.col("value").cast("binary"))
+    lines = spark.read.text(path, lineSep=START).select(F.col("value").cast("binary")).where("length(value) > 0")
     kinds = pa.schema(
         [("type", pa.string()), ("record_id", pa.string()), ("target_uri", pa.string()), ("date", pa.string()),
          ("concurrent_to", pa.list_(pa.string())), ("refers_to", pa.string()), ("block", pa.binary()),

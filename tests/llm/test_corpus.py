@@ -156,11 +156,11 @@ def test_toxicity_on_held_out_documents(spark, sf001):
 def test_archives_keep_pages(spark, scratch_dir):
     from pyspark.sql import functions as F
 
-    pages = ["<p>é</p>", None, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 3, "long " * 400, "long " * 400]
+    pages = ["<p>é</p>", None, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 3, "long " * 400, "long " * 400, "ends in WARC/1.1"]
     table = warc.mark_revisits(spark.createDataFrame(list(enumerate(pages)), "page long, payload string"), "page")
     stored, mine = F.col("original").isNull(), F.concat(F.lit("urn:page:"), "page")
     response = warc.record(F.when(stored, "response").otherwise("revisit"), mine, warc.http_response(F.col("payload"), stored), "application/http")
-    request = warc.record("request", F.concat(mine, F.lit("?")), F.lit("GET /"), "application/http", WARC_Concurrent_To=mine)
+    request = warc.record("request", F.concat(mine, F.lit("?")), F.lit("GET /"), "application/http", WARC_Concurrent_To=mine, WARC_Target_URI=F.lit("x/WARC/1.1"))
     warc.write_archives(table.select(F.explode(F.array(request, response))), f"{scratch_dir}/warc")
     captures = {int(r.record_id[9:]): r for r in warc.assemble_captures(warc.read_archives(spark, f"{scratch_dir}/warc")).collect()}
     for i, page in enumerate(pages):
@@ -170,6 +170,22 @@ def test_archives_keep_pages(spark, scratch_dir):
             assert captures[i].payload_digest == hashlib.sha1((page or "").encode()).hexdigest()
 
 
+def test_archives_are_read_whole_across_buffers(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    # Blocks end in line breaks and grow by a byte each, so that records begin at every place of Spark's 64 KB buffers.
+    size = 65_536
+    for shift in range(8):
+        first = warc.record("request", F.lit("a"), F.lit("x" * 100 + "\r\n\r\n"), "application/http")
+        length = len(spark.range(1).select(first).first()[0])
+        first = warc.record("request", F.lit("a"), F.lit("x" * (100 + size - length - 2 - shift) + "\r\n\r\n"), "application/http")
+        second = warc.record("response", F.lit("b"), F.lit("HTTP/1.1 200 OK\r\n\r\npage"), "application/http")
+        records = spark.range(1).select(F.explode(F.array(first, second))).coalesce(1)
+        warc.write_archives(records, f"{scratch_dir}/warc-{shift}", compression="none")
+    found = warc.read_archives(spark, f"{scratch_dir}/warc-*").groupBy("type").agg(F.count("*"), F.min("complete")).collect()
+    assert sorted(map(tuple, found)) == [("request", 8, True), ("response", 8, True)]
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "text"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
