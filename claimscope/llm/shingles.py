@@ -1,7 +1,12 @@
-"""Texts as sequences of hashed five-word shingles."""
+"""Texts as sequences of hashed five-word shingles.
+
+A word is a run of characters without white space. In scripts that put no spaces
+between words, each character with its marks is a word of its own.
+"""
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -17,22 +22,45 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+# Thai, Lao, Tibetan, Burmese, Khmer, Tai scripts, Javanese, Balinese, Japanese kana, Bopomofo and Chinese characters.
+UNSPACED = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007),
+    (0x3040, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF),
+    (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+
+
 @lru_cache(1)
 def _kinds() -> np.ndarray:
-    """For each code point: 0 for white space, 2 for letters and digits, 1 for all others."""
+    """For each code point: 0 for white space, 2 for letters and digits, 1 for all others.
+
+    In scripts without spaces, letters and digits are 3, and marks on them 4.
+    """
     points = [chr(i) for i in range(0x110000)]
     spaces, letters = (np.fromiter(map(test, points), np.int8, len(points)) for test in (str.isspace, str.isalnum))
-    return 1 - spaces + letters
+    kinds = 1 - spaces + letters
+    for first, last in UNSPACED:
+        part = kinds[first : last + 1]
+        part[part == 2] = 3
+        part[[unicodedata.category(x)[0] == "M" for x in points[first : last + 1]]] = 4
+    return kinds
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code points, which of them are letters or digits, and where each run without white space begins and ends."""
+    """Code points, which of them count in a word's hash, and where each word or run of punctuation begins and ends."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
     kinds = np.zeros(len(codes) + 2, np.int8)
     _kinds().take(codes, out=kinds[1:-1], mode="clip")
     inside = kinds > 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return codes, kinds[1:-1] == 2, edges[::2], edges[1::2]
+    if kinds.max() > 2:
+        before, after = kinds[:-1], kinds[1:]
+        parted = inside[:-1] & inside[1:] & ((after == 3) | ((before > 2) & (after < 3)))
+        begins = np.flatnonzero((~inside[:-1] & inside[1:]) | parted)
+        ends = np.flatnonzero((inside[:-1] & ~inside[1:]) | parted)
+    else:
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        begins, ends = edges[::2], edges[1::2]
+    return codes, kinds[1:-1] > 1, begins, ends
 
 
 def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +73,7 @@ def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each run of characters without white space, of its letters and digits
-    without case; 0 if it has none."""
+    """A 64-bit hash for each word, of its letters and digits without case; 0 for a run that has none."""
     codes, kept, begins, _ = _words((text or "").lower())
     hashes = np.zeros(len(begins), np.uint64)
     if kept.any():

@@ -13,7 +13,7 @@ import random
 import numpy as np
 import pytest
 
-from claimscope.llm import chat, decontamination, language, licenses, near_duplicates, passages, quality, tokenization, toxicity, warc
+from claimscope.llm import chat, decontamination, language, licenses, near_duplicates, passages, quality, shingles, tokenization, toxicity, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t ", "one", "!!! ???", "x" * 30_000]
@@ -97,6 +97,26 @@ def test_near_duplicates_within_a_crowded_template(spark):
     assert [classes[i] for i in range(len(texts))] == expected
 
 
+def test_words_of_scripts_without_spaces(spark):
+    text = "東京は、abc 12ที่นี่ x。"
+    words = [text[a:b] for a, b in zip(*shingles.word_spans(text))]
+    assert words == ["東", "京", "は", "、abc", "12", "ที่", "นี่", "x。"]
+    assert np.count_nonzero(shingles.word_hashes(text)) == len(words)
+
+    def chinese(seed: int, size: int) -> str:
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=size)))
+
+    # Random characters made up for this test, not real sentences.
+    base, shared = chinese(1, 300), chinese(2, 60)
+    docs = documents(spark, [base, base[:150] + "一" + base[151:], chinese(3, 90) + shared + chinese(4, 90), chinese(5, 80) + shared])
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
+    found = {r.doc_id: r.passages for r in passages.repeated_passages(docs.where("doc_id > 1")).collect()}
+    assert [(p.begin, p.end, p.first) for i in (2, 3) for p in found[i]] == [(90, 150, True), (80, 140, False)]
+    benchmark = spark.createDataFrame([(7, chinese(2, 60))], "item_id long, text string")
+    leaks = {r.doc_id: [x.item_id for x in r.leaks] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert leaks == {0: [], 1: [], 2: [7], 3: [7]}
+
+
 def test_dart_signatures_estimate_similarity():
     cells = near_duplicates.mix(np.arange(1, 401, dtype=np.uint64))
     other = np.concatenate([cells[:360], near_duplicates.mix(np.arange(1000, 1040, dtype=np.uint64))])
