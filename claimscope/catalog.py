@@ -7,9 +7,9 @@ that write results use a new folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from claimscope import plans
-from claimscope.operators import business, models, profiles, quality, reports, risk
+from claimscope.operators import business, cleaning, demand, expected, models, profiles, quality, reports, risk
 
-_MODULES = (risk, business, profiles, quality, reports, models)
+_MODULES = (risk, business, profiles, quality, cleaning, expected, demand, reports, models)
 
 ANALYSES = {
     name: getattr(module, name)

@@ -9,6 +9,7 @@ key or, for global ones, bounded by the number of periods.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -50,10 +51,14 @@ def _revenue(price, quantity):
 
 
 @reads_tables
-def kpi_summary(tables: RetailTables) -> DataFrame:
-    """One-row headline: sales, units, revenue, claims, claim rate and latest-year revenue growth."""
+def kpi_summary(tables: RetailTables, *, as_of: datetime.date | str | None = None) -> DataFrame:
+    """One-row headline: sales, units, revenue, claims, claim rate and latest-year revenue growth.
+
+    The latest year and its growth leave out sales dated after `as_of` (default: today).
+    """
+    day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     sold = sales_with_products(tables, ["price"]).select(
-        "sale_id", "quantity", F.year("sale_date").alias("sale_year"), _revenue(F.col("price"), F.col("quantity")).alias("rev")
+        "sale_id", "quantity", F.when(F.col("sale_date") <= day, F.year("sale_date")).alias("sale_year"), _revenue(F.col("price"), F.col("quantity")).alias("rev")
     )
     totals = sold.agg(
         F.count_distinct("sale_id").alias("total_sales"),
@@ -192,11 +197,15 @@ def price_segment_performance(
 
 
 @reads_tables
-def store_monthly_trend(tables: RetailTables, *, years: int = 4) -> DataFrame:
-    """Monthly units per store over the last `years` years of data, running total and month-over-month growth."""
-    latest = tables.sales.agg(F.max("sale_date")).scalar()
-    cutoff = F.add_months(latest, -12 * years)
-    recent = tables.sales.where(F.col("sale_date") >= cutoff)
+def store_monthly_trend(tables: RetailTables, *, years: int = 4, as_of: datetime.date | str | None = None) -> DataFrame:
+    """Monthly units per store over the last `years` years of data, running total and month-over-month growth.
+
+    Sales dated after `as_of` (default: today) are mistyped and left out.
+    """
+    day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    dated = tables.sales.where(F.col("sale_date") <= day)
+    cutoff = F.add_months(dated.agg(F.max("sale_date")).scalar(), -12 * years)
+    recent = dated.where(F.col("sale_date") >= cutoff)
     monthly = (
         sales_with_stores(recent, tables)
         .groupBy("store_id", "store_name", F.trunc("sale_date", "month").alias("sales_month"))

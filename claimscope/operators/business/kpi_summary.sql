@@ -1,6 +1,6 @@
 -- Headline totals over sales with a known product, all distinct claims, and latest-year revenue growth.
 WITH sold AS (
-    SELECT s.sale_id, s.quantity, year(s.sale_date) AS y, p.price * s.quantity AS rev
+    SELECT s.sale_id, s.quantity, CASE WHEN s.sale_date <= current_date THEN year(s.sale_date) END AS y, p.price * s.quantity AS rev
     FROM retail_sales s JOIN products p ON p.product_id = s.product_id
 ), totals AS (
     SELECT count(DISTINCT sale_id) AS e, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(rev) AS DECIMAL(38,2)) AS revenue
