@@ -11,6 +11,14 @@ from pyspark.sql import types as T
 SLICE_ROWS = 256
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, or if `df` has such a column, the next name that it doesn't have."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def add_columns(
     df: DataFrame,
     source: str,

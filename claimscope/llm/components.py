@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.storage import run_folder, write_table
+from claimscope.storage import delete_own_folder, run_folder, write_table
 
 
 def _state(links: DataFrame) -> tuple:
@@ -42,5 +42,7 @@ def components(links: DataFrame) -> DataFrame:
         lowest = write_table(lowest, f"{folder}/lower-{turn}")
         handed = links.join(lowest, "high").select(F.col("least").alias("low"), F.explode(F.array("low", "high")).alias("high"))
         links = write_table(handed.where("low < high").distinct(), f"{folder}/links-{turn}b")
+        for done in ("links" if turn == 1 else f"links-{turn - 1}b", f"higher-{turn}", f"links-{turn}a", f"lower-{turn}"):
+            delete_own_folder(spark, f"{folder}/{done}")
     roots = links.groupBy("high").agg(F.min("low").alias("root")).select(F.col("high").alias("node"), "root")
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

@@ -23,12 +23,15 @@ from pyspark.sql import types as T
 from claimscope.llm.batches import add_columns
 from claimscope.llm.components import components
 from claimscope.llm.shingles import mix, shingles, word_hashes
-from claimscope.storage import run_folder, write_table
+from claimscope.storage import delete_own_folder, run_folder, write_table
 
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 6
 COORDINATES = BANDS * BAND_ROWS
+# Texts, and cells of all texts together, that are compared at once in a crowded bucket.
+BLOCK_TEXTS = 2048
+BLOCK_CELLS = 2_000_000
 
 
 def weighted_cells(elements: np.ndarray) -> np.ndarray:
@@ -148,41 +151,92 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     roots = write_table(components(sides.where(_alike("a", "b", similarity)).select("low", "high")), f"{folder}/roots")
     # Up to three texts have all been compared with each other.
     between = bucketed.join(ends.where("n > 3"), "band").where("text_id != low and text_id != high").select("band", "text_id")
-    return _link_the_rest(between, cells, roots, similarity, folder)
+    found = _link_the_rest(between, cells, roots, similarity, folder)
+    for name in ("bands", "ends", "pairs", "cells", "members", "buckets", "links"):
+        delete_own_folder(spark, f"{folder}/{name}")
+    return found
 
 
-def _link_the_rest(between: DataFrame, cells: DataFrame, roots: DataFrame, similarity: float, folder: str) -> DataFrame:
-    """`roots` after comparing all texts of each bucket (`band`, `text_id`) that are of different classes.
+def _blocks(between: DataFrame, sizes: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """Who is to be compared in each bucket with several classes: `band`, `left`, `right`, `asks`, `text_id`, `root`.
 
     The texts of a bucket's largest class need no comparison with each other, so
-    each of the others takes its turn to be compared with all that are left.
-    Few have the first turn, and each later turn has 64 times as many, so that
-    links found early save comparisons.
+    only the others ask, and each is compared with all of the bucket. Both sides are
+    cut into blocks of bounded size. `left` and `right` number a pair of blocks.
     """
-    members = write_table(_rooted(between, roots), f"{folder}/members")
-    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
-    sizes = sizes.select("band", F.col("largest.root").alias("main"), (F.col("n") - F.col("largest.n")).alias("others"))
-    sizes = write_table(sizes.where("others > 0"), f"{folder}/mixed")
-    # Places are spread evenly by hash; the largest class comes after all others and never has a turn.
-    place = F.pmod(F.xxhash64("text_id", "band"), F.lit(2**40)) / 2**40 * F.col("others")
-    placed = members.join(sizes, "band").withColumn("place", F.when(F.col("root") != F.col("main"), place))
-    turns = F.floor(F.log(64.0, F.when(F.col("place") < 1, 1.0).otherwise(F.col("place"))))
-    placed = placed.select("band", "text_id", "place", turns.alias("turn"))
-    placed = write_table(placed, f"{folder}/placed")
-    last = placed.agg(F.max("turn")).first()[0]
-    for turn in range(0 if last is None else last + 1):
-        left = _rooted(placed.where(F.col("turn").isNull() | (F.col("turn") >= turn)), roots).join(cells, "text_id")
-        now = left.where(F.col("turn") == turn).select(
-            "band", *(F.col(c).alias(f"_{c}") for c in ("text_id", "place", "root", "cells"))
-        )
-        later = F.col("place").isNull() | (F.struct("place", "text_id") > F.struct("_place", "_text_id"))
-        met = left.join(now, "band").where(later & (F.col("root") != F.col("_root")) & _alike("cells", "_cells", similarity))
-        links = write_table(met.select(F.col("root").alias("low"), F.col("_root").alias("high")).distinct(), f"{folder}/links-{turn}")
-        if not links.isEmpty():
-            known = roots.select(F.col("root").alias("low"), F.col("node").alias("high"))
-            roots = write_table(components(known.unionByName(links)), f"{folder}/roots-{turn}")
-    return roots
+    members = write_table(_rooted(between, roots).join(sizes, "text_id"), f"{folder}/members")
+    classes = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    buckets = classes.groupBy("band").agg(
+        F.max(F.struct("n", "size", "root")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    )
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_CELLS)).cast("int")
+    buckets = buckets.where("n > main.n").select(
+        "band",
+        F.col("main.root").alias("main"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("lefts"),
+        blocks(F.col("n"), F.col("size")).alias("rights"),
+    )
+    placed = members.join(write_table(buckets, f"{folder}/buckets"), "band")
+    spread = lambda count: F.pmod(F.xxhash64("text_id", "band"), F.col(count)).cast("int")
+    all_of = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asked = placed.select("band", all_of("lefts").alias("left"), spread("rights").alias("right"), F.lit(False).alias("asks"), "text_id", "root")
+    asking = placed.where("root != main").select(
+        "band", spread("lefts").alias("left"), all_of("rights").alias("right"), F.lit(True).alias("asks"), "text_id", "root"
+    )
+    return asked.unionByName(asking)
+
+
+def links_within(asking: list, asked: list, similarity: float) -> dict[int, int]:
+    """For each class whose texts turn out to be linked with another's, one of the classes that it is linked with.
+
+    Both lists have a pair (class, cells) for each text. The cells of each asking
+    text are marked, and the marks counted in all asked texts at once.
+    """
+    known, places = np.unique(np.concatenate([cells for _, cells in asked]), return_inverse=True)
+    sizes = np.array([len(cells) for _, cells in asked])
+    starts = np.cumsum(sizes) - sizes
+    roots, owner = np.unique([root for root, _ in asked + asking], return_inverse=True)
+    label = np.arange(len(roots))
+    marks = np.zeros(len(known), bool)
+    for (_, cells), own in zip(asking, owner[len(asked) :]):
+        at = np.searchsorted(known, cells)
+        at = at[known[np.minimum(at, len(known) - 1)] == cells]
+        marks[at] = True
+        shared = np.add.reduceat(marks[places], starts, dtype=np.int64)
+        marks[at] = False
+        alike = shared >= similarity * (len(cells) + sizes - shared)
+        met = np.unique(np.append(label[owner[: len(asked)][alike]], label[own]))
+        if len(met) > 1:
+            label[np.isin(label, met)] = met[0]
+    return {int(roots[i]): int(roots[x]) for i, x in enumerate(label) if i != x}
+
+
+def _link_the_rest(between: DataFrame, cells: DataFrame, roots: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """`roots` after comparing all texts of each bucket (`band`, `text_id`) that are of different classes."""
+    blocks = _blocks(between, cells.select("text_id", F.size("cells").alias("size")), roots, folder)
+    place = ["band", "left", "right"]
+    blocks = blocks.join(cells, "text_id").select(*place, "asks", "root", "cells").repartition(*place).sortWithinPartitions(*place)
+
+    def run(batches):
+        last, sides = None, ([], [])
+        for batch in batches:
+            rows = zip(*(batch.column(i).to_pylist() for i in range(5)), batch.column(5))
+            for *here, asks, root, found in rows:
+                if here != last:
+                    yield from _linked(sides)
+                    last, sides = here, ([], [])
+                sides[asks].append((root, found.values.to_numpy()))
+        yield from _linked(sides)
+
+    def _linked(sides):
+        asked, asking = sides
+        links = links_within(asking, asked, similarity) if asked and asking else {}
+        yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (links, links.values())], names=["low", "high"])
+
+    links = write_table(blocks.mapInArrow(run, "low long, high long"), f"{folder}/links")
+    if links.isEmpty():
+        return roots
+    return components(roots.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(links))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -148,6 +148,33 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert [cut[i].text for i in range(12, len(texts))] == texts[12:]
 
 
+def test_passages_are_compared_with_one_partner(spark):
+    # The same sentences in orders without a common neighbour: no two texts have 50 words in a row in common.
+    sentences = [" ".join(prose(500 + i, 25)) for i in range(11)]
+    shuffled = [" ".join(sentences[i * step % 11] for i in range(11)) for step in (1, 2, 3, 4, 5)]
+    x, y, z = (" ".join(prose(520 + i, 30)) for i in range(3))
+    around = lambda i, middle: " ".join([*prose(600 + i, 90), middle, *prose(700 + i, 70)])
+    parted = [around(0, f"{x} {y}"), around(1, f"{x} {y}"), around(2, f"{x} {z}"), around(3, f"{x} {z}")]
+    docs = documents(spark, shuffled + parted)
+    found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
+    assert not any(found[i] for i in range(5))
+    texts = shuffled + parted
+    assert [[(texts[i][p.begin : p.end], p.first) for p in found[i]] for i in range(5, 9)] == [
+        [(f"{x} {y}", True)], [(f"{x} {y}", False)], [(f"{x} {z}", True)], [(f"{x} {z}", False)]
+    ]
+
+
+def test_edited_and_repetitive_passages(spark):
+    base = prose(30, 400)
+    edited = [w if i % 50 else "edited" for i, w in enumerate(base)]
+    shifted = [*base[:200], "two", "more", *base[200:]]
+    texts = [" ".join(base), " ".join([*prose(31, 60), *edited]), " ".join([*prose(32, 90), *shifted]), "again " * 60_000, "again " * 300]
+    found = {r.doc_id: r.passages for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    words = {i: sum(len(texts[i][p.begin : p.end].split()) for p in found[i]) for i in range(5)}
+    assert words[0] >= 390 and words[1] >= 380 and words[2] >= 390 and words[3] and words[4] >= 290
+    assert [p.first for i in (0, 3) for p in found[i]] == [True, True] and not any(p.first for i in (1, 2, 4) for p in found[i])
+
+
 def test_leaked_items(spark):
     items = [(i, " ".join(prose(100 + i, 12 + i)) + ".\n" + " ".join(prose(200 + i, 4))) for i in range(30)]
     benchmark = spark.createDataFrame([*items, (90, None), (91, "")], "item_id long, text string")
