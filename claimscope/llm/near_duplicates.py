@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.batches import add_columns
+from claimscope.llm.batches import add_columns, unused_name
 from claimscope.llm.components import components
 from claimscope.llm.shingles import mix, shingles, word_hashes
 from claimscope.storage import delete_own_folder, run_folder, write_table
@@ -261,9 +261,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row of `docs` for each class, that with the lowest `doc_id`, with its own columns."""
     classes = near_duplicate_classes(docs, similarity)
-    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.xxhash64("doc_id", "text_id").alias("_row"))
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64("text")))
-    return keyed.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.xxhash64("doc_id", "text_id").alias(key))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
+    return keyed.join(others, key, "left_anti").dropDuplicates([key]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
