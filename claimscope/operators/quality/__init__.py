@@ -99,9 +99,9 @@ def dq_claim_before_sale(tables: RetailTables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_ns"))
     )
     pairs = claims.join(sales, "sale_id").where(F.col("claim_date") < F.col("sale_date"))
-    return pairs.select("claim_id", "claim_date", "sale_id", "sale_date", _expand(F.col("_nc") * F.col("_ns"))).drop(
-        "col"
-    )
+    # Repeated claim rows and repeated sale rows are expanded one after the other, so no array holds all pairs.
+    columns = ["claim_id", "claim_date", "sale_id", "sale_date"]
+    return pairs.select(*columns, "_ns", _expand(F.col("_nc"))).select(*columns, _expand(F.col("_ns"))).select(*columns)
 
 
 @reads_tables
