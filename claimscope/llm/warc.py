@@ -7,6 +7,7 @@ metadata name their response in `WARC-Concurrent-To`.
 
 from __future__ import annotations
 
+import re
 from hashlib import sha1
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ VERSION = "WARC/1.1"
 START = VERSION + CRLF
 # Payloads smaller than this are always stored, as a revisit would save nothing.
 REVISIT_BYTES = 1000
+CHUNK_LENGTH = re.compile(b"[0-9A-Fa-f]{1,15}")
 
 RECORD = (
     "type string, record_id string, target_uri string, date string, concurrent_to array<string>, refers_to string, "
@@ -97,11 +99,14 @@ def _fields(header: bytes) -> dict[str, list[str]]:
 
 
 def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks. What isn't a chunk stays as it is, as archives often store pages joined already."""
     parts, at = [], 0
-    while (end := body.find(b"\r\n", at)) >= 0 and (size := int(body[at:end].split(b";")[0] or b"0", 16)):
+    while (end := body.find(b"\r\n", at)) >= 0 and CHUNK_LENGTH.fullmatch(length := body[at:end].split(b";")[0].strip()):
+        if not (size := int(length, 16)):
+            return b"".join(parts)
         parts.append(body[end + 2 : end + 2 + size])
         at = end + 4 + size
-    return b"".join(parts)
+    return b"".join([*parts, body[at:]])
 
 
 def parse_record(value: bytes) -> tuple:
@@ -128,9 +133,12 @@ def parse_record(value: bytes) -> tuple:
     return kind, *ids, block, length, digest, len(rest) >= size
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, version: str = "1.1") -> DataFrame:
     """The records of WARC files, one row each, with the columns of `RECORD`.
 
+    `version` is that of the format, as each record names it in its first line;
+    most public web crawls have "1.0". Read archives of each version by themselves.
+
     `block` is the page of a response, null for a revisit, and the whole block
     of other records. `payload_bytes` and `payload_digest` are of the full
     payload, which a revisit only names. Files are read as a stream of records,
@@ -140,7 +148,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     where a record is shorter than it says, as when a foreign page holds the
     start of another record.
     """
-    lines = spark.read.text(path, lineSep=START).select(F.col("value").cast("binary")).where("length(value) > 0")
+    lines = spark.read.text(path, lineSep=f"WARC/{version}{CRLF}").select(F.col("value").cast("binary")).where("length(value) > 0")
     kinds = pa.schema(
         [("type", pa.string()), ("record_id", pa.string()), ("target_uri", pa.string()), ("date", pa.string()),
          ("concurrent_to", pa.list_(pa.string())), ("refers_to", pa.string()), ("block", pa.binary()),
@@ -159,14 +167,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row for each response or revisit, with its `request` and `metadata` nested.
 
-    Both are null where no record names the response. Of several requests the
-    one with the lowest id counts, and of several metadata records likewise.
+    A record belongs to a response if either names the other as concurrent.
+    Both are null where there is none. Of several requests the one with the
+    lowest id counts, and of several metadata records likewise.
     """
-    captures = records.where(F.col("type").isin("response", "revisit")).drop("concurrent_to", "complete")
-    for kind in ("request", "metadata"):
-        named = records.where(F.col("type") == kind).select(
-            F.explode("concurrent_to").alias("_of"), F.struct("record_id", "date", "block").alias(kind)
-        )
-        named = named.groupBy("_of").agg(F.min(kind).alias(kind))
-        captures = captures.join(named, F.col("record_id") == F.col("_of"), "left").drop("_of")
-    return captures
+    captures = records.where(F.col("type").isin("response", "revisit"))
+    naming = captures.select(F.col("record_id").alias("_of"), F.explode("concurrent_to").alias("_named"))
+    others = records.where(F.col("type").isin("request", "metadata")).select(
+        "type", "concurrent_to", F.struct("record_id", "date", "block").alias("record")
+    )
+    links = others.select(F.explode("concurrent_to").alias("_of"), "type", "record").unionByName(
+        naming.join(others, F.col("_named") == F.col("record.record_id")).select("_of", "type", "record")
+    )
+    one = lambda kind: F.min(F.when(F.col("type") == kind, F.col("record"))).alias(kind)
+    named = links.groupBy("_of").agg(one("request"), one("metadata"))
+    return captures.drop("concurrent_to", "complete").join(named, F.col("record_id") == F.col("_of"), "left").drop("_of")
