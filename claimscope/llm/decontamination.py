@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.batches import add_columns
+from claimscope.llm.batches import add_columns, unused_name
 from claimscope.llm.shingles import WORDS, shingles, word_hashes
 
 K1, B = 1.2, 0.75
@@ -155,17 +155,18 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
     return shingles(words) if size == WORDS else np.array([shingles(words[i : i + size])[0] for i in range(len(words) - size + 1)], np.uint64)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """`docs` with `leaks`: the items of `benchmark` (`item_id`, `text`) found in each whole text.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", name: str = "leaks") -> DataFrame:
+    """`docs` with a column `name`: the items of `benchmark` (`item_id`, `text`) found in each whole text.
 
     The array is empty for a null text and for one without leaks. Items without
-    words are never found; of items with equal texts all are. A column named
-    `leaks` is replaced.
+    words are never found; of items with equal texts all are. A column called
+    `name` is replaced.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = size // INDEX_CHARS + 1
-    found = docs.drop("leaks").withColumn("leaks", F.array().cast(T.ArrayType(LEAK)))
+    further = unused_name(docs, f"more_{name}")
+    found = docs.drop(name).withColumn(name, F.array().cast(T.ArrayType(LEAK)))
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in part.collect()]))
@@ -177,14 +178,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
 
             return search
 
-        more = add_columns(found, text, T.StructType([T.StructField("_more", T.ArrayType(LEAK))]), start)
-        found = more.withColumn("leaks", F.concat("leaks", "_more")).drop("_more")
+        more = add_columns(found, text, T.StructType([T.StructField(further, T.ArrayType(LEAK))]), start)
+        found = more.withColumn(name, F.concat(name, further)).drop(further)
     return found
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` in which no benchmark item is found, with their own columns."""
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    name = unused_name(docs, "leaks")
+    return find_leaks(docs, benchmark, name=name).where(F.size(name) == 0).select(*docs.columns)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ the share of tokens that are single bytes because no piece fits, and the
 entropy of the tokens used. Ordinary text of one language lies in a narrow
 band of each; junk, other encodings and symbol soup fall outside. The bands are
 read from the corpus itself, per language and length class (short texts scatter
-more), from quartiles, so that a minority of junk hardly moves them.
+more), from quartiles, so that a minority of junk hardly moves them. A floor
+of entropy is the same for every corpus, so text drawn from a handful of words
+is rejected even where most of a class is like it.
 """
 
 from __future__ import annotations
@@ -32,10 +34,16 @@ MAX_REPEATED = 0.5
 BAND_WIDTH = 4.0
 # Texts with fewer tokens say little about their entropy and are not judged by it.
 MIN_ENTROPY_TOKENS = 50
+# The least entropy for a text's number of tokens, as a part of the most it could have. It grows up to 256 tokens. Prose in
+# English, German, French and Spanish has at least 0.75. Where tokens are mostly letters or bytes it says nothing.
+MIN_ENTROPY = 0.7
+ENTROPY_TOKENS = 256
+WHOLE_PIECES = 2.0  # characters per token from which tokens are more than letters
 CACHED = 200_000
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FERTILITY = ("chars_per_token", "byte_share", "entropy_gap")
+BANDED = ("chars_per_token", "byte_share", "entropy_gap")
+FERTILITY = (*BANDED, "entropy")
 MEASURES = T.StructType(
     [T.StructField(name, T.LongType()) for name in BASE] + [T.StructField(name, T.DoubleType()) for name in FERTILITY]
 )
@@ -78,15 +86,15 @@ class Fertility:
                 known[word] = struct.pack(f"{len(ids)}i", *ids)
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
-    def measure(self, words: list[bytes], word_chars: int) -> tuple[float | None, float | None, float | None]:
-        """Characters per token, share of byte tokens, and entropy below that of as many different tokens."""
+    def measure(self, words: list[bytes], word_chars: int) -> tuple[float | None, ...]:
+        """Characters per token, share of byte tokens, entropy below that of as many different tokens, and entropy in bits."""
         ids = self.ids(words) if words else np.array([], np.int32)
         if not len(ids):
-            return None, None, None
+            return (None,) * len(FERTILITY)
         counts = np.unique(ids, return_counts=True)[1]
         entropy = np.log2(len(ids)) - float((counts * np.log2(counts)).sum()) / len(ids)
         gap = float(np.log2(len(counts)) - entropy) if len(ids) >= MIN_ENTROPY_TOKENS else None
-        return word_chars / len(ids), float(self.is_byte[ids].mean()), gap
+        return word_chars / len(ids), float(self.is_byte[ids].mean()), gap, entropy
 
 
 def measure(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -125,21 +133,25 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     A text fails the base rules with fewer than 50 words or with more than half
     of its words in repeated three-word windows. The others are kept unless a
     fertility measure lies outside the band of their `group` (null is a group
-    of its own) and of their length, in classes that double. `measured` is read
-    twice, so give it as a stored table.
+    of its own) and of their length, in classes that double, or their entropy
+    is under the floor for their number of tokens. `measured` is read twice, so
+    give it as a stored table.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     length = F.floor(F.log2(F.greatest("n_words", F.lit(1))))
-    measured = measured.withColumns({"base_failed": base_failed, "_length": length})
+    tokens = F.least(F.col("word_chars") / F.col("chars_per_token"), F.lit(ENTROPY_TOKENS))
+    monotone = (F.col("chars_per_token") >= WHOLE_PIECES) & (F.col("entropy") < MIN_ENTROPY * F.log2(tokens))
+    monotone = F.coalesce(monotone, F.lit(False))
+    measured = measured.withColumns({"base_failed": base_failed, "_length": length, "_monotone": monotone})
     quartiles = (
-        measured.where(~F.col("base_failed"))
+        measured.where(~F.col("base_failed") & ~F.col("_monotone"))
         .groupBy(F.col(group).alias("_group"), F.col("_length").alias("_class"))
-        .agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in FERTILITY))
+        .agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in BANDED))
     )
     # A row for each language and length: stored, its size is known, and Spark broadcasts it.
     quartiles = write_table(quartiles, run_folder(measured.sparkSession, "quality-bands"))
-    inside = F.lit(True)
-    for name, least in zip(FERTILITY, (0.03, 0.005, 0.05)):
+    inside = ~F.col("_monotone")
+    for name, least in zip(BANDED, (0.03, 0.005, 0.05)):
         low, middle, high = (F.col(f"_{name}")[i] for i in range(3))
         reach = BAND_WIDTH * F.greatest(high - low, F.abs(middle) * 0.015, F.lit(least))
         fits = F.col(name) <= high + reach
@@ -148,7 +160,7 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
         inside &= F.coalesce(fits, F.lit(True))
     same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_length") == F.col("_class"))
     judged = measured.join(quartiles, same, "left").withColumn("kept", ~F.col("base_failed") & inside)
-    return judged.drop("_length", "_class", "_group", *(f"_{m}" for m in FERTILITY))
+    return judged.drop("_length", "_monotone", "_class", "_group", *(f"_{m}" for m in BANDED))
 
 
 def default_vocabulary() -> str:
@@ -157,9 +169,10 @@ def default_vocabulary() -> str:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The rows of `docs` that pass all rules, with their own columns."""
-    measured = measure(docs, vocabulary or default_vocabulary())
+    rows = docs.select(F.struct(*docs.columns).alias("own"), "text", "lang")
+    measured = measure(rows, vocabulary or default_vocabulary(), keep=["own", "lang"])
     stored = write_table(measured, run_folder(spark, "quality"))
-    return judge(stored).where("kept").select(*docs.columns)
+    return judge(stored).where("kept").select("own.*")
 
 
 def quality_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

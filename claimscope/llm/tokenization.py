@@ -63,6 +63,7 @@ class MergeAutomaton:
         for time, (left, right) in enumerate(merges):
             self._add_gadget(time, left, right, vocabulary[left + right])
         self.final = {t.removesuffix(word_end): i for t, i in self.tokens.items() if t.endswith(word_end)}
+        self.longest_end = max(map(len, self.final), default=0)
         self.inner = {t: i for t, i in self.tokens.items() if not word_end or not t.endswith(word_end)}
         self.reach: dict[str, int] = {}  # length of the longest token that begins with three given letters
         for token in self.inner:
@@ -114,7 +115,10 @@ class MergeAutomaton:
         at, end = 0, size
         while at < size:
             while end > at:
-                token = inner(spelled[at:end]) if end < size else final(spelled[at:])
+                if end < size:
+                    token = inner(spelled[at:end])
+                else:
+                    token = final(spelled[at:]) if size - at <= self.longest_end else None
                 if token is not None and end not in dead:
                     if not ids or arcs((ids[-1], token)) or self.follows(ids[-1], token):
                         break
