@@ -152,18 +152,21 @@ def sales_with_stores(sales: DataFrame, tables: RetailTables) -> DataFrame:
 
 
 def projected_distinct_counts(
-    cells: DataFrame, cells_col: str, dims: Sequence[str], projections: Sequence[tuple[str, Sequence[str]]], count_col: str
+    pairs: DataFrame, entity: str, dims: Sequence[str], projections: Sequence[tuple[str, Sequence[str]]], count_col: str
 ) -> DataFrame:
     """Distinct entities per projected cell, for several projections at once.
 
-    `cells` has one row per entity (a sale or a claim) with an array of the
-    distinct cells (structs of `dims`) it belongs to. For each projection
-    (a label and the dims it keeps), the entity's cells are projected and
-    de-duplicated inside its own row, so an entity counts once per projected
-    value; rows are then counted per (label, projected value) with map-side
-    combine. Output: `level`, the dims (null outside the projection) and
-    `count_col`.
+    `pairs` has one row for each entity (a sale or a claim) and cell (values of
+    `dims`) it belongs to. They are gathered into one row per entity, which
+    stays bounded by the number of cells. For each projection (a label and the
+    dims it keeps), the entity's cells are projected and de-duplicated inside
+    that row, so an entity counts once per projected value; rows are then
+    counted per (label, projected value) with map-side combine. A null entity
+    gives its cells a row but isn't counted. Output: `level`, the dims (null
+    outside the projection) and `count_col`.
     """
+    cells = pairs.groupBy(entity).agg(F.collect_set(F.struct(*dims)).alias("cells"))
+
     def projector(label: str, kept: Sequence[str]):
         def project(c: Column) -> Column:
             return F.struct(
@@ -174,19 +177,7 @@ def projected_distinct_counts(
         return project
 
     per_projection = [
-        F.array_distinct(F.transform(F.col(cells_col), projector(label, kept))) for label, kept in projections
+        F.array_distinct(F.transform("cells", projector(label, kept))) for label, kept in projections
     ]
-    exploded = cells.select(F.explode(F.flatten(F.array(*per_projection))).alias("p")).select("p.*")
-    return exploded.groupBy("level", *dims).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def entity_cell_sets(rows: DataFrame, entity: str, dims: Sequence[str]) -> DataFrame:
-    """One row per entity with the array of its distinct cells (structs of `dims`).
-
-    Rows are first de-duplicated on (entity, cell) with a plain hash
-    aggregate (combined on the map side, so repeated rows collapse before
-    the shuffle); only the already-distinct pairs are gathered into sets,
-    which stay bounded by the number of cells an entity can belong to.
-    """
-    pairs = rows.select(entity, *dims).distinct()
-    return pairs.groupBy(entity).agg(F.collect_set(F.struct(*dims)).alias("cells"))
+    exploded = cells.select(entity, F.explode(F.flatten(F.array(*per_projection))).alias("p")).select(entity, "p.*")
+    return exploded.groupBy("level", *dims).agg(F.count(entity).alias(count_col))

@@ -34,7 +34,6 @@ from claimscope.functions import (
 from claimscope.operators.base import null_safe_join, reads_tables, sql_text
 from claimscope.operators.exposure import (
     claim_links,
-    entity_cell_sets,
     portfolio,
     projected_distinct_counts,
     rate_columns,
@@ -269,28 +268,29 @@ def segment_risk_cube(tables: RetailTables, *, edges: Sequence[float] = PRICE_ED
     Exposure is not additive across subtotals (a sale id may sit in several
     cells), so each of the eight grouping sets counts distinct ids itself.
     Rather than expanding every sale into eight rows and shuffling them (what
-    `cube` with distinct counts plans), each sale id is reduced once to the
-    set of its distinct cells (bounded by the dimension sizes; repeated rows
-    collapse on the map side), its eight projections are de-duplicated inside
-    that one row, and only per-cell counts are shuffled. Claims are treated
-    the same way per claim id, over the cells of the sales they refer to.
+    `cube` with distinct counts plans), sales are reduced once to distinct
+    pairs of sale id and cell (repeated rows collapse on the map side), the
+    eight projections are de-duplicated in one row per sale id, and only
+    per-cell counts are shuffled. Claims are joined to the pairs, so that a
+    sale id with many claims can be split over tasks, and then treated the same
+    way per claim id.
     """
     dims = list(CUBE_DIMENSIONS)
     band = price_band_sql(F.col("price"), RISK_BAND_LABELS, edges)
     keyed = sales_with_stores(sales_with_categories(tables, ["price"]), tables).select(
         "sale_id", "category_name", "country", band.alias("price_segment")
     )
-    sale_cells = entity_cell_sets(keyed, "sale_id", dims)
+    sale_cells = keyed.distinct()
     projections = [
         (",".join(d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))),
          [d for i, d in enumerate(dims) if mask & (1 << (len(dims) - 1 - i))])
         for mask in range(2 ** len(dims))
     ]
-    exposure = projected_distinct_counts(sale_cells, "cells", dims, projections, "sales_exposure")
+    exposure = projected_distinct_counts(sale_cells, "sale_id", dims, projections, "sales_exposure")
     links = claim_links(tables.claims).where(F.col("claim_id").isNotNull()).select("sale_id", "claim_id")
-    claim_rows = links.join(sale_cells, "sale_id").select("claim_id", F.explode("cells").alias("c"))
-    claim_cells = entity_cell_sets(claim_rows.select("claim_id", "c.*"), "claim_id", dims)
-    claims = projected_distinct_counts(claim_cells, "cells", dims, projections, "total_claims")
+    # Null-safe, so that no inferred filter on sale_id keeps the two uses of the pairs from sharing their shuffle.
+    claim_cells = null_safe_join(links, sale_cells, ["sale_id"]).select("claim_id", *dims).distinct()
+    claims = projected_distinct_counts(claim_cells, "claim_id", dims, projections, "total_claims")
     cube = null_safe_join(exposure, claims, ["level", *dims], "left")
     total_claims = F.coalesce(F.col("total_claims"), F.lit(0)).cast("bigint")
     out = cube.select(

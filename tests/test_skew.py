@@ -18,7 +18,7 @@ from claimscope.operators import business, reports, risk
 from claimscope.tables import CLAIMS, SALES, TABLE_NAMES, read_tables
 from tests.oracle import assert_matches_oracle
 
-HOT_CLAIMS = 6000
+HOT_CLAIMS = 20_000
 HOT_SALE_COPIES = 3000
 
 SKEW_SETTINGS = {
@@ -92,8 +92,9 @@ def test_hot_sale_matches_oracle(spark, hot_dir, skew_settings, module, name):
     assert_matches_oracle(df, hot_dir, module.oracle(name))
 
 
-def test_hot_sale_join_is_split(spark, hot_dir, skew_settings):
-    df = risk.risk_by_category(read_tables(spark, hot_dir))
+@pytest.mark.parametrize("query", [risk.risk_by_category, risk.segment_risk_cube])
+def test_hot_sale_join_is_split(spark, hot_dir, skew_settings, query):
+    df = query(read_tables(spark, hot_dir))
     df.collect()
     assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
 
@@ -113,7 +114,7 @@ def null_sale_dir(sf0001, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["risk_portfolio", "risk_by_category", "risk_top_products", "risk_by_country"])
+@pytest.mark.parametrize("name", ["risk_portfolio", "risk_by_category", "risk_top_products", "risk_by_country", "segment_risk_cube"])
 def test_null_sale_ids_add_units_but_no_exposure(spark, null_sale_dir, name):
     df = getattr(risk, name)(read_tables(spark, null_sale_dir))
     assert_matches_oracle(df, null_sale_dir, risk.oracle(name))
