@@ -164,21 +164,23 @@ def read_archives(spark: SparkSession, path: str, version: str = "1.1") -> DataF
     return lines.mapInArrow(parse, RECORD)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, both_directions: bool = False) -> DataFrame:
     """One row for each response or revisit, with its `request` and `metadata` nested.
 
-    A record belongs to a response if either names the other as concurrent.
-    Both are null where there is none. Of several requests the one with the
-    lowest id counts, and of several metadata records likewise.
+    A record belongs to the response that it names as concurrent. Some crawlers
+    name the request in the response instead: with `both_directions` such links
+    count as well, for two more passes over the archives. Both columns are null
+    where there is no such record. Of several requests the one with the lowest
+    id counts, and of several metadata records likewise.
     """
     captures = records.where(F.col("type").isin("response", "revisit"))
     naming = captures.select(F.col("record_id").alias("_of"), F.explode("concurrent_to").alias("_named"))
-    others = records.where(F.col("type").isin("request", "metadata")).select(
-        "type", "concurrent_to", F.struct("record_id", "date", "block").alias("record")
-    )
-    links = others.select(F.explode("concurrent_to").alias("_of"), "type", "record").unionByName(
-        naming.join(others, F.col("_named") == F.col("record.record_id")).select("_of", "type", "record")
-    )
-    one = lambda kind: F.min(F.when(F.col("type") == kind, F.col("record"))).alias(kind)
-    named = links.groupBy("_of").agg(one("request"), one("metadata"))
-    return captures.drop("concurrent_to", "complete").join(named, F.col("record_id") == F.col("_of"), "left").drop("_of")
+    captures = captures.drop("concurrent_to", "complete")
+    for kind in ("request", "metadata"):
+        others = records.where(F.col("type") == kind).select("concurrent_to", F.struct("record_id", "date", "block").alias(kind))
+        named = others.select(F.explode("concurrent_to").alias("_of"), kind)
+        if both_directions:
+            named = named.unionByName(naming.join(others, F.col("_named") == F.col(f"{kind}.record_id")).select("_of", kind))
+        named = named.groupBy("_of").agg(F.min(kind).alias(kind))
+        captures = captures.join(named, F.col("record_id") == F.col("_of"), "left").drop("_of")
+    return captures

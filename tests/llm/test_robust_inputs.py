@@ -31,7 +31,7 @@ def test_crawl_archives_of_version_1_0(spark, scratch_dir):
     path = os.path.join(scratch_dir, "crawl.warc")
     with open(path, "w", newline="") as out:
         out.write(text)
-    captures = warc.assemble_captures(warc.read_archives(spark, path, "1.0"))
+    captures = warc.assemble_captures(warc.read_archives(spark, path, "1.0"), both_directions=True)
     found = {r.record_id: (bytes(r.block).decode(), r.request and r.request.record_id, r.metadata and r.metadata.record_id) for r in captures.collect()}
     assert found == {"r1": ("abc", "q1", None), "r2": (f"<p>joined already</p>{CRLF}more", "q2", "m2"), "r3": ("abrest", None, None)}
 
