@@ -77,9 +77,9 @@ def replace_tables(spark: SparkSession, tables: RetailTables, warehouse: str) ->
         delete_own_folder(spark, staging)
 
 
-def load_retail_warehouse(spark: SparkSession, csv_folder: str, warehouse: str) -> DataFrame:
+def load_retail_warehouse(spark: SparkSession, csv_folder: str, warehouse: str, *, multi_line: bool = False) -> DataFrame:
     """Load the five CSV exports into the stored warehouse and report the rows now stored per table."""
-    replace_tables(spark, load_typed_csv(spark, csv_folder), warehouse)
+    replace_tables(spark, load_typed_csv(spark, csv_folder, multi_line=multi_line), warehouse)
     stored = read_warehouse(spark, warehouse)
     counts = [
         stored.table(name).agg(F.count(F.lit(1)).alias("record_count")).select(

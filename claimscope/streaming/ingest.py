@@ -56,8 +56,7 @@ def claim_stream_ingest(
 
 def _bounded_ids(df: DataFrame, key: str, flag: str) -> DataFrame:
     ids = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    rows = ids.limit(DIMENSION_ROW_LIMIT + 1).count()
-    return F.broadcast(ids) if rows <= DIMENSION_ROW_LIMIT else ids
+    return F.broadcast(ids) if ids.count() <= DIMENSION_ROW_LIMIT else ids
 
 
 def sale_validity(
