@@ -63,8 +63,9 @@ def left_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFra
     unmatched left rows from an anti join against the right side's distinct
     keys (one row per key after map-side combining), padded with nulls.
     """
-    matched = left.join(right, key, "inner")
-    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    keyed = right.where(F.col(key).isNotNull())
+    # Null-safe, so that no inferred filter on the key keeps the two uses of `left` from sharing their shuffle.
+    matched = null_safe_join(left, keyed, [key])
     padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    unmatched = left.join(right_keys, key, "left_anti").select(key, *[c for c in left.columns if c != key], *padding)
+    unmatched = null_safe_join(left, keyed.select(key).distinct(), [key], "left_anti").select("*", *padding)
     return matched.unionByName(unmatched)

@@ -96,16 +96,18 @@ def _sale_features() -> dict[str, Column]:
     }
 
 
-def _features(sales: DataFrame, claims: DataFrame, tables: RetailTables) -> DataFrame:
-    stores = tables.dim("stores")
-    products = tables.dim("products")
-    categories = tables.dim("categories")
-    described = (
-        sales.join(stores, "store_id", "left")
-        .join(products, "product_id", "left")
-        .join(categories, "category_id", "left")
+def _described(sales: DataFrame, tables: RetailTables) -> DataFrame:
+    """Rows with a store_id and a product_id, joined to their store, product and category."""
+    return (
+        sales.join(tables.dim("stores"), "store_id", "left")
+        .join(tables.dim("products"), "product_id", "left")
+        .join(tables.dim("categories"), "category_id", "left")
     )
-    joined = left_join_splittable(described, claims, "sale_id")
+
+
+def _features(sales: DataFrame, claims: DataFrame, tables: RetailTables) -> DataFrame:
+    # Described after the join by sale id, so that only the sales' own columns are shuffled.
+    joined = _described(left_join_splittable(sales, claims, "sale_id"), tables)
     return joined.withColumns(
         {
             "has_claim": F.col("claim_id").isNotNull().cast("int"),

@@ -77,3 +77,18 @@ def test_reports_read_and_sort_out_sales_once(tables, fn):
     scans = [line for line in plan.splitlines() if "Relation" in line and "quantity" in line]
     assert len(scans) == 1
     assert sum("Join" in line and "sale_id" in line for line in plan.splitlines()) == 1
+
+
+def test_joined_table_shuffles_the_sales_once(spark, tables):
+    """Claimed and unclaimed sales come from one shuffle of the sales' own columns."""
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = reports.sale_claim_features(tables)
+        df.collect()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    final = plan[: plan.index("Initial Plan")]
+    assert "ReusedExchange" in final
+    assert not [line for line in final.splitlines() if "ReusedExchange" in line and "store_name" in line]
