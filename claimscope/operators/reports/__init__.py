@@ -78,6 +78,9 @@ WEIGHT = "_w"
 # Columns of the joined table that come from a claim.
 CLAIM_COLUMNS = ("claim_id", "claim_date", "repair_status", "has_claim", "days_to_claim")
 
+# Those of them with few values for one sale id, so that its claims can be summed per value before the join.
+SUMMED_CLAIM_COLUMNS = ("claim_date", "repair_status")
+
 
 def oracle(name: str) -> str:
     """DuckDB statement that states what query `name` of this module returns."""
@@ -182,7 +185,8 @@ def group_totals(source: RetailTables | DataFrame, group_col: str | None = None)
     group. A null sale id adds rows and units but no exposure.
     """
     keys = [group_col] if group_col else []
-    if not isinstance(source, DataFrame) and group_col in CLAIM_COLUMNS:
+    of_claims = group_col in SUMMED_CLAIM_COLUMNS
+    if not isinstance(source, DataFrame) and group_col in CLAIM_COLUMNS and not of_claims:
         source = weighted_features(source)
     if isinstance(source, DataFrame):
         return _as_weighted(source).groupBy(*keys).agg(
@@ -191,12 +195,13 @@ def group_totals(source: RetailTables | DataFrame, group_col: str | None = None)
             _units().alias("units_sold"),
             F.coalesce(_rows(), F.lit(0)).alias("rows"),
         )
-    sales = _sales_with(source, group_col) if group_col else source.sales
+    sales = _sales_with(source, group_col) if group_col and not of_claims else source.sales
     # A grouping by sale_id itself must not name that column twice.
-    per_sale = sales.groupBy(*dict.fromkeys(["sale_id", *keys])).agg(
+    sale_keys, claim_keys = ([], keys) if of_claims else (keys, [])
+    per_sale = sales.groupBy(*dict.fromkeys(["sale_id", *sale_keys])).agg(
         F.count(F.lit(1)).alias("_sales"), F.sum(F.col("quantity").cast("long")).alias("_units")
     )
-    per_claimed = source.claims.groupBy("sale_id").agg(
+    per_claimed = source.claims.groupBy("sale_id", *claim_keys).agg(
         F.count(F.lit(1)).alias("_claim_rows"), F.count("claim_id").alias("_claims")
     )
     joined = per_sale.join(per_claimed, "sale_id", "left")

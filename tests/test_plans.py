@@ -92,3 +92,9 @@ def test_joined_table_shuffles_the_sales_once(spark, tables):
     final = plan[: plan.index("Initial Plan")]
     assert "ReusedExchange" in final
     assert not [line for line in final.splitlines() if "ReusedExchange" in line and "store_name" in line]
+
+
+def test_repair_status_reads_and_joins_the_sales_once(tables):
+    plan = reports.segment_risk_table(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation" in line and "quantity" in line]) == 1
+    assert sum("Join" in line and "sale_id" in line for line in plan.splitlines()) == 1
