@@ -98,3 +98,8 @@ def test_repair_status_reads_and_joins_the_sales_once(tables):
     plan = reports.segment_risk_table(tables)._jdf.queryExecution().optimizedPlan().toString()
     assert len([line for line in plan.splitlines() if "Relation" in line and "quantity" in line]) == 1
     assert sum("Join" in line and "sale_id" in line for line in plan.splitlines()) == 1
+
+
+def test_dashboard_reads_the_sales_once(tables):
+    plan = reports.segment_risk_all_dimensions(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation" in line and "quantity" in line]) == 1
