@@ -62,3 +62,12 @@ def test_weighted_table_equals_full_table(odd_tables):
     expanded = weighted.selectExpr("*", "explode(array_repeat(true, CAST(_w AS INT))) AS _e").drop("_w", "_e")
     assert expanded.exceptAll(full).count() == 0
     assert full.exceptAll(expanded).count() == 0
+
+
+@pytest.mark.parametrize("column", ["store_name", "sale_month", "repair_status"])
+def test_marked_table_gives_equal_reports(odd_tables, column):
+    """Only marked sale ids are counted as distinct values, and most sales aren't marked."""
+    marked = reports.weighted_features(odd_tables, mark_repeated=True).cache()
+    assert marked.where("_repeated is null and sale_id is not null").count() > marked.count() / 2
+    plain = reports.group_totals(marked.drop("_repeated"), column).collect()
+    assert sorted(map(str, reports.group_totals(marked, column).collect())) == sorted(map(str, plain))
