@@ -113,8 +113,8 @@ def store_yoy_growth(tables: RetailTables) -> DataFrame:
 def stores_above_company_rate(tables: RetailTables, *, benchmark: DataFrame | None = None) -> DataFrame:
     """Stores whose rounded claim rate is strictly above the unrounded company rate."""
     seg = segment_exposure(
-        tables.sales.select("sale_id", "quantity", "store_id"),
-        tables.claims,
+        tables.by_sale_id().sales.where("store_id is not null").select("sale_id", "quantity", "store_id"),
+        tables,
         ["store_id"],
         exposure_col="total_sales",
         claims_col="warranty_claims",
@@ -175,9 +175,8 @@ def price_segment_performance(
     tables: RetailTables, *, edges: Sequence[float] = PRICE_EDGES, labels: Sequence[str] = BUSINESS_BAND_LABELS
 ) -> DataFrame:
     """Per list-price band: products (unsold ones as zero), mean units per product, claims and claim rate."""
-    per_product = segment_exposure(
-        tables.sales.select("sale_id", "quantity", "product_id"), tables.claims, ["product_id"], units=True
-    )
+    sales = tables.by_sale_id().sales.where("product_id is not null").select("sale_id", "quantity", "product_id")
+    per_product = segment_exposure(sales, tables, ["product_id"], units=True)
     products = tables.dim("products").select("product_id", "price")
     metrics = products.join(per_product, "product_id", "left").select(
         price_band_sql(F.col("price"), labels, edges).alias("price_segment"),
@@ -276,16 +275,16 @@ def seasonal_months(tables: RetailTables) -> DataFrame:
 @reads_tables
 def claim_timing_shares(tables: RetailTables, *, days: Sequence[int] = DEFAULT_DAYS) -> DataFrame:
     """Cumulative share of valid claim-sale pairs filed within each number of days."""
-    hist = lag_histogram(tables.sales.select("sale_id", "sale_date"), tables.claims)
+    hist = lag_histogram(tables.by_sale_id().sales.select("sale_id", "sale_date"), tables.claims)
     return timing_stats(hist, days=days, share_name="within_{d}_days", with_mean_median=False)
 
 
 @reads_tables
 def top_claim_rate_products(tables: RetailTables, *, min_exposure: int = 100, k: int = 10) -> DataFrame:
     """The k products with the highest rounded claim rate among those with enough distinct sales."""
-    keyed = sales_with_products(tables, ["product_name"]).select("sale_id", "quantity", "product_id", "product_name")
+    keyed = sales_with_products(tables.by_sale_id(), ["product_name"]).select("sale_id", "quantity", "product_id", "product_name")
     seg = segment_exposure(
-        keyed, tables.claims, ["product_id", "product_name"], exposure_col="total_sales", claims_col="warranty_claims"
+        keyed, tables, ["product_id", "product_name"], exposure_col="total_sales", claims_col="warranty_claims"
     )
     out = seg.where(F.col("total_sales") >= min_exposure).select(
         "product_id",
@@ -300,9 +299,9 @@ def top_claim_rate_products(tables: RetailTables, *, min_exposure: int = 100, k:
 @reads_tables
 def category_claim_rates(tables: RetailTables) -> DataFrame:
     """Distinct sales, distinct linked claims and claim rate per category name."""
-    keyed = sales_with_categories(tables).select("sale_id", "quantity", "category_name")
+    keyed = sales_with_categories(tables.by_sale_id()).select("sale_id", "quantity", "category_name")
     seg = segment_exposure(
-        keyed, tables.claims, ["category_name"], exposure_col="total_sales", claims_col="warranty_claims"
+        keyed, tables, ["category_name"], exposure_col="total_sales", claims_col="warranty_claims"
     )
     out = seg.select(
         "category_name",
@@ -316,7 +315,7 @@ def category_claim_rates(tables: RetailTables) -> DataFrame:
 def _staged_sales(tables: RetailTables, months: Sequence[int], labels: Sequence[str]) -> DataFrame:
     stage = stage_exact(F.col("sale_date"), F.col("launch_date"), months, labels)
     return (
-        sales_with_products(tables, ["launch_date"])
+        sales_with_products(tables.by_sale_id(), ["launch_date"])
         .select("sale_id", "product_id", "quantity", stage.alias("lifecycle_stage"))
         .where(F.col("lifecycle_stage").isNotNull())
     )
@@ -388,7 +387,7 @@ def repair_status_by_category(tables: RetailTables) -> DataFrame:
     `share_of_category_claims_pct` is 100 × claims / distinct claims of the
     category, rounded half away from zero.
     """
-    sale_categories = sales_with_categories(tables).select("sale_id", "category_name").distinct()
+    sale_categories = sales_with_categories(tables.by_sale_id()).select("sale_id", "category_name").distinct()
     claims = tables.claims.where(F.col("claim_id").isNotNull()).select(
         "claim_id", "sale_id", F.lower(F.trim(F.col("repair_status"))).alias("repair_status")
     )

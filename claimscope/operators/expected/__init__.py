@@ -110,8 +110,8 @@ def early_warning_claims(tables: RetailTables, *, as_of: datetime.date | str | N
 @reads_tables
 def store_claims_vs_product_mix(tables: RetailTables) -> DataFrame:
     """Each store's claims against those it would have if its products failed as often as everywhere."""
-    sales = sales_with_products(tables).join(tables.dim("stores").select("store_id"), "store_id")
-    sold = segment_exposure(sales.select("sale_id", "quantity", "store_id", "product_id"), tables.claims, ["store_id", "product_id"])
+    sales = sales_with_products(tables.by_sale_id()).join(tables.dim("stores").select("store_id"), "store_id")
+    sold = segment_exposure(sales.select("sale_id", "quantity", "store_id", "product_id"), tables, ["store_id", "product_id"])
     usual = sold.groupBy("product_id").agg((F.sum("total_claims") / F.nullif(F.sum("sales_exposure"), F.lit(0))).alias("usual"))
     by_store = sold.join(usual, "product_id").groupBy("store_id").agg(
         F.sum("sales_exposure").alias("sales_exposure"),
@@ -127,10 +127,10 @@ def store_claims_vs_product_mix(tables: RetailTables) -> DataFrame:
 @reads_tables
 def claim_rate_by_months_since_launch(tables: RetailTables) -> DataFrame:
     """Claim frequency per category by whole months from the product's launch to the sale."""
-    sales = sales_with_categories(tables, ["launch_date"]).where(F.col("sale_date") >= F.col("launch_date"))
+    sales = sales_with_categories(tables.by_sale_id(), ["launch_date"]).where(F.col("sale_date") >= F.col("launch_date"))
     calendar = _month("sale_date") - _month("launch_date")
     whole = calendar - F.when(F.add_months("launch_date", calendar) > F.col("sale_date"), 1).otherwise(0)
     keyed = sales.select("sale_id", "quantity", "category_name", whole.cast("int").alias("months_since_launch"))
-    rates = segment_exposure(keyed, tables.claims, ["category_name", "months_since_launch"])
+    rates = segment_exposure(keyed, tables, ["category_name", "months_since_launch"])
     rate = pct(F.col("total_claims"), F.col("sales_exposure"))
     return rates.withColumn("claim_rate_pct", rate).orderBy("category_name", "months_since_launch")

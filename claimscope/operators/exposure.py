@@ -6,8 +6,13 @@ sale ids. Ids may repeat on several rows in both tables, so the counts are
 true distinct counts. Units are summed over every (sale row, claim row) pair,
 or once per unclaimed sale row, so a twice-claimed sale counts its units twice.
 
-Plan shape, chosen for very large sales tables where one sale id may carry a
-large share of all rows or claims:
+Where no sale id is on a large share of the sales or claims, the sales are gathered
+by sale id (`RetailTables.by_sale_id`), which is their only shuffle: in each
+partition they are summed to one row per sale id and segment, and left-joined to
+their claims.
+
+Otherwise one sale id may carry a large share of all rows or claims, and the plan
+has this shape:
 
 1. Sales are first aggregated to one row per (sale_id, segment key). The
    partial aggregation runs before the shuffle, so repeated rows (even a
@@ -30,7 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions import pct, rate_minus_benchmark
@@ -57,7 +62,7 @@ def claim_rows_per_sale(links: DataFrame) -> DataFrame:
 
 def segment_exposure(
     keyed_sales: DataFrame,
-    claims: DataFrame,
+    tables: RetailTables,
     keys: Sequence[str],
     *,
     units: bool = False,
@@ -67,18 +72,30 @@ def segment_exposure(
 ) -> DataFrame:
     """Distinct sales, distinct linked claims and (optionally) fanned-out units per key.
 
-    `keyed_sales` holds sale_id, quantity and the key columns. Null keys form
-    their own group; a null sale_id adds units but no exposure. With no keys
+    `keyed_sales` holds sale_id, quantity and the key columns, made from the
+    sales of `tables.by_sale_id()`. Null keys form their own group; a null sale_id adds units but no exposure. With no keys
     the result is one row, also on empty input.
     """
     keys = list(keys)
     per_sale = keyed_sales.groupBy("sale_id", *keys).agg(F.sum("quantity").alias("_qty"))
+    links = claim_links(tables.claims)
+    if tables.by_sale_id().gathered:
+        # A sale with several claims is on as many rows. The first stands for its exposure.
+        first = F.row_number().over(Window.partitionBy("sale_id").orderBy("claim_id")) == 1
+        joined = per_sale.join(links.withColumn("_first", first), "sale_id", "left")
+        counts = [
+            F.count_if(F.col("sale_id").isNotNull() & F.coalesce("_first", F.lit(True))).alias(exposure_col),
+            F.count_distinct("claim_id").alias(claims_col),
+        ]
+        if units:
+            counts.append(F.sum(F.col("_qty") * F.coalesce("claim_rows", F.lit(1))).alias(units_col))
+        return joined.groupBy(*keys).agg(*counts)
+
     aggs = [F.count_if(F.col("sale_id").isNotNull()).alias(exposure_col)]
     if units:
         aggs.append(F.sum("_qty").alias("_base_units"))
     exposure = per_sale.groupBy(*keys).agg(*aggs)
 
-    links = claim_links(claims)
     claim_aggs = [F.count_distinct("claim_id").alias(claims_col)]
     if units:
         corrections = claim_rows_per_sale(links).select(
@@ -104,8 +121,8 @@ def portfolio(tables: RetailTables) -> DataFrame:
     claim ids whose sale_id equals some sale's).
     """
     return segment_exposure(
-        tables.sales.select("sale_id", "quantity"),
-        tables.claims,
+        tables.by_sale_id().sales.select("sale_id", "quantity"),
+        tables,
         [],
         exposure_col="base_exposure",
         claims_col="base_claims",

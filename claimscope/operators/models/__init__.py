@@ -134,8 +134,8 @@ def credibility_product_rates(tables: RetailTables) -> DataFrame:
     """Bühlmann-Straub credibility-weighted claim frequency per product, blended with the portfolio rate."""
     products = tables.dim("products").select("product_id")
     per_product = segment_exposure(
-        tables.sales.join(products, "product_id").select("sale_id", "quantity", "product_id"),
-        tables.claims,
+        tables.by_sale_id().sales.join(products, "product_id").select("sale_id", "quantity", "product_id"),
+        tables,
         ["product_id"],
     ).select(
         "product_id",

@@ -71,8 +71,8 @@ def risk_portfolio(tables: RetailTables, *, benchmark: DataFrame | None = None)
 @reads_tables
 def risk_by_category(tables: RetailTables, *, benchmark: DataFrame | None = None) -> DataFrame:
     """Claim frequency per category name (ids sharing a name merge) against the portfolio."""
-    keyed = sales_with_categories(tables).select("sale_id", "quantity", "category_name")
-    seg = segment_exposure(keyed, tables.claims, ["category_name"])
+    keyed = sales_with_categories(tables.by_sale_id()).select("sale_id", "quantity", "category_name")
+    seg = segment_exposure(keyed, tables, ["category_name"])
     out = with_benchmark(seg, _benchmark(tables, benchmark)).select(
         "category_name", "sales_exposure", "total_claims", *rate_columns()
     )
@@ -88,10 +88,10 @@ def risk_top_products(
     tables: RetailTables, *, min_exposure: int = 100, k: int = 10, benchmark: DataFrame | None = None
 ) -> DataFrame:
     """The k products with a category and enough exposure that claim most often."""
-    keyed = sales_with_categories(tables, ["product_name"]).select(
+    keyed = sales_with_categories(tables.by_sale_id(), ["product_name"]).select(
         "sale_id", "quantity", "product_id", "product_name", "category_name"
     )
-    seg = segment_exposure(keyed, tables.claims, ["product_id", "product_name", "category_name"], units=True)
+    seg = segment_exposure(keyed, tables, ["product_id", "product_name", "category_name"], units=True)
     scored = with_benchmark(seg, _benchmark(tables, benchmark)).select(
         "product_id",
         "product_name",
@@ -109,8 +109,8 @@ def risk_top_stores(
     tables: RetailTables, *, min_exposure: int = 100, k: int = 10, benchmark: DataFrame | None = None
 ) -> DataFrame:
     """The k stores with enough exposure that claim most often (stores grouped by id)."""
-    keyed = sales_with_stores(tables.sales, tables).select("sale_id", "quantity", "store_id", "store_name", "country")
-    seg = segment_exposure(keyed, tables.claims, ["store_id", "store_name", "country"])
+    keyed = sales_with_stores(tables.by_sale_id().sales, tables).select("sale_id", "quantity", "store_id", "store_name", "country")
+    seg = segment_exposure(keyed, tables, ["store_id", "store_name", "country"])
     scored = with_benchmark(seg, _benchmark(tables, benchmark)).select(
         "store_id", "store_name", "country", "sales_exposure", "total_claims", *rate_columns()
     )
@@ -120,8 +120,8 @@ def risk_top_stores(
 @reads_tables
 def risk_by_country(tables: RetailTables, *, benchmark: DataFrame | None = None) -> DataFrame:
     """Claim frequency and fanned-out units per country value as stored."""
-    keyed = sales_with_stores(tables.sales, tables).select("sale_id", "quantity", "country")
-    seg = segment_exposure(keyed, tables.claims, ["country"], units=True)
+    keyed = sales_with_stores(tables.by_sale_id().sales, tables).select("sale_id", "quantity", "country")
+    seg = segment_exposure(keyed, tables, ["country"], units=True)
     out = with_benchmark(seg, _benchmark(tables, benchmark)).select(
         "country", "sales_exposure", "total_units_sold", "total_claims", *rate_columns()
     )
@@ -133,11 +133,11 @@ def risk_by_price_segment(
     tables: RetailTables, *, edges: Sequence[float] = PRICE_EDGES, labels: Sequence[str] = RISK_BAND_LABELS
 ) -> DataFrame:
     """Exposure, units, claims and frequency per list-price band of sold products."""
-    keyed = sales_with_products(tables, ["price"]).select(
+    keyed = sales_with_products(tables.by_sale_id(), ["price"]).select(
         "sale_id", "quantity", price_band_sql(F.col("price"), labels, edges).alias("price_segment")
     )
     seg = segment_exposure(
-        keyed, tables.claims, ["price_segment"], units=True, exposure_col="total_sales", claims_col="total_claims"
+        keyed, tables, ["price_segment"], units=True, exposure_col="total_sales", claims_col="total_claims"
     )
     out = seg.select(
         "price_segment",
@@ -152,7 +152,7 @@ def risk_by_price_segment(
 @reads_tables
 def risk_claim_timing(tables: RetailTables, *, days: Sequence[int] = DEFAULT_DAYS) -> DataFrame:
     """Cumulative shares of valid claims within each limit, mean and median lag, rounded."""
-    hist = lag_histogram(tables.sales.select("sale_id", "sale_date"), tables.claims)
+    hist = lag_histogram(tables.by_sale_id().sales.select("sale_id", "sale_date"), tables.claims)
     return timing_stats(hist, days=days)
 
 
@@ -163,11 +163,11 @@ def risk_by_lifecycle(
     """Claim frequency per exact lifecycle stage (sales on or after launch)."""
     stage = stage_exact(F.col("sale_date"), F.col("launch_date"), months, labels)
     keyed = (
-        sales_with_products(tables, ["launch_date"])
+        sales_with_products(tables.by_sale_id(), ["launch_date"])
         .select("sale_id", "quantity", stage.alias("lifecycle_stage"))
         .where(F.col("lifecycle_stage").isNotNull())
     )
-    seg = segment_exposure(keyed, tables.claims, ["lifecycle_stage"])
+    seg = segment_exposure(keyed, tables, ["lifecycle_stage"])
     out = seg.select(
         "lifecycle_stage", "sales_exposure", "total_claims", *rate_columns(diff=None)
     )
@@ -175,8 +175,8 @@ def risk_by_lifecycle(
 
 
 def _period_trend(tables: RetailTables, period, name: str) -> DataFrame:
-    keyed = tables.sales.select("sale_id", "quantity", period.alias(name))
-    return segment_exposure(keyed, tables.claims, [name])
+    keyed = tables.by_sale_id().sales.select("sale_id", "quantity", period.alias(name))
+    return segment_exposure(keyed, tables, [name])
 
 
 @reads_tables
@@ -209,8 +209,8 @@ def risk_composite_score(
     tables: RetailTables, *, min_exposure: int = 100, k: int = 10, benchmark: DataFrame | None = None
 ) -> DataFrame:
     """Top k products by excess claim frequency weighted by the square root of exposure."""
-    keyed = sales_with_products(tables, ["product_name"]).select("sale_id", "quantity", "product_id", "product_name")
-    seg = segment_exposure(keyed, tables.claims, ["product_id", "product_name"])
+    keyed = sales_with_products(tables.by_sale_id(), ["product_name"]).select("sale_id", "quantity", "product_id", "product_name")
+    seg = segment_exposure(keyed, tables, ["product_id", "product_name"])
     b = with_benchmark(seg, _benchmark(tables, benchmark))
     excess = F.col("total_claims").cast("double") * 100.0 / F.col("sales_exposure").cast("double") - F.col(
         "base_claims"
@@ -248,10 +248,10 @@ def risk_stress_wide(
 @reads_tables
 def category_country_risk_matrix(tables: RetailTables, *, benchmark: DataFrame | None = None) -> DataFrame:
     """Claim frequency for every (category name, country) pair with sales, against the portfolio."""
-    keyed = sales_with_stores(sales_with_categories(tables), tables).select(
+    keyed = sales_with_stores(sales_with_categories(tables.by_sale_id()), tables).select(
         "sale_id", "quantity", "category_name", "country"
     )
-    seg = segment_exposure(keyed, tables.claims, ["category_name", "country"])
+    seg = segment_exposure(keyed, tables, ["category_name", "country"])
     out = with_benchmark(seg, _benchmark(tables, benchmark)).select(
         "category_name", "country", "sales_exposure", "total_claims", *rate_columns()
     )
@@ -277,7 +277,7 @@ def segment_risk_cube(tables: RetailTables, *, edges: Sequence[float] = PRICE_ED
     """
     dims = list(CUBE_DIMENSIONS)
     band = price_band_sql(F.col("price"), RISK_BAND_LABELS, edges)
-    keyed = sales_with_stores(sales_with_categories(tables, ["price"]), tables).select(
+    keyed = sales_with_stores(sales_with_categories(tables.by_sale_id(), ["price"]), tables).select(
         "sale_id", "category_name", "country", band.alias("price_segment")
     )
     sale_cells = keyed.distinct()
@@ -306,7 +306,7 @@ def segment_risk_cube(tables: RetailTables, *, edges: Sequence[float] = PRICE_ED
 @reads_tables
 def claim_lag_by_category(tables: RetailTables) -> DataFrame:
     """Claim delay per category name: valid pairs, shares within 30 and 365 days, mean and median."""
-    keyed = sales_with_categories(tables).select("sale_id", "sale_date", "category_name")
+    keyed = sales_with_categories(tables.by_sale_id()).select("sale_id", "sale_date", "category_name")
     hist = lag_histogram(keyed, tables.claims, ["category_name"])
     out = timing_stats(hist, ["category_name"], days=(30, 365))
     return out.orderBy(F.asc_nulls_last("category_name"))
@@ -322,7 +322,7 @@ def approx_claim_lag_quantiles(tables: RetailTables, *, quantiles: Sequence[floa
     histogram: the smallest lag whose cumulative count reaches ceil(q · n), a
     value that occurs in the data, at rank exactly q · n rounded up.
     """
-    keyed = sales_with_categories(tables).select("sale_id", "sale_date", "category_name")
+    keyed = sales_with_categories(tables.by_sale_id()).select("sale_id", "sale_date", "category_name")
     hist = lag_histogram(keyed, tables.claims, ["category_name"])
     w = Window.partitionBy("category_name").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = hist.select(
@@ -365,11 +365,11 @@ def store_claim_rate_trend(tables: RetailTables) -> DataFrame:
     without a date). Both are rounded once from exact fractions, so a store
     whose claim experience worsens shows positive changes.
     """
-    keyed = sales_with_stores(tables.sales, tables).select(
+    keyed = sales_with_stores(tables.by_sale_id().sales, tables).select(
         "sale_id", "quantity", "store_id", "store_name", "country", F.year("sale_date").alias("sale_year")
     )
     store_keys = ["store_id", "store_name", "country"]
-    seg = segment_exposure(keyed, tables.claims, [*store_keys, "sale_year"])
+    seg = segment_exposure(keyed, tables, [*store_keys, "sale_year"])
     # One row per calendar year in the data: bounded by the calendar, so it is broadcast.
     years = _period_trend(tables, F.year("sale_date"), "sale_year").select(
         "sale_year", F.col("sales_exposure").alias("base_exposure"), F.col("total_claims").alias("base_claims")

@@ -7,7 +7,7 @@ the business. Every id is text and is compared as exact text everywhere.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,12 @@ FOREIGN_KEYS = (
 # Dimension tables are broadcast only when they stay below this many rows.
 DIMENSION_ROW_LIMIT = 1_000_000
 
+# Sales are gathered by sale id only if no id is on more than this share of the rows.
+CROWDED_SHARE = 0.01
+ID_BUCKETS = 4096
+# How many sales rows are gathered in one partition, so that a task can sum them up and sort them in memory.
+GATHERED_ROWS = 1_000_000
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of table `name` in order, cast to their declared types."""
@@ -99,7 +105,9 @@ class RetailTables:
     sales: DataFrame
     claims: DataFrame
     sales_by_year: DataFrame | None = None
+    gathered: bool = False
     _small: dict = field(default_factory=dict, repr=False)
+    _gathered: RetailTables | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -129,6 +137,33 @@ class RetailTables:
             for name in DIMENSIONS
         }
 
+    def by_sale_id(self) -> RetailTables:
+        """These tables with all sales rows of an id in one partition, for analyses that group or join by sale id.
+
+        Such groups and joins then share one shuffle of the columns in use, and no task
+        sums up rows by ids that hardly repeat before it. If an id may be on a large share
+        of the sales or claims, the sales stay as they are: there, summing before the shuffle is what
+        keeps its rows from meeting in one task.
+        """
+        if self._gathered is None:
+            bucket = F.pmod(F.xxhash64("sale_id"), F.lit(ID_BUCKETS)).alias("bucket")
+            ids = [t.select(F.lit(i).alias("t"), bucket) for i, t in enumerate((self.sales, self.claims.where("sale_id is not null")))]
+            rows = ids[0].unionByName(ids[1]).groupBy("t", "bucket").agg(F.count(F.lit(1)).alias("n"))
+            most = rows.groupBy("t").agg(F.max("n").alias("most"), F.sum("n").alias("total")).collect()
+            crowded = any(r.most > max(CROWDED_SHARE * r.total, 100) for r in most)
+            self._gathered = self if crowded else self._gather(sum(r.total for r in most) // GATHERED_ROWS)
+            self._gathered._gathered = self._gathered
+        return self._gathered
+
+    def _gather(self, least: int) -> RetailTables:
+        if least <= self.spark.sparkContext.defaultParallelism:
+            sales = self.sales.repartition("sale_id")
+        else:
+            # A fixed number isn't merged into fewer partitions, and at least the usual one is met by the claims' shuffle.
+            usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            sales = self.sales.repartition(max(least, usual), "sale_id")
+        return replace(self, sales=sales, gathered=True)
+
     def sales_since(self, day: str) -> DataFrame:
         """Sales dated `day` (yyyy-mm-dd) or later. Reads only those years if the table is stored by year."""
         recent = F.col("sale_date") >= F.lit(day).cast("date")
