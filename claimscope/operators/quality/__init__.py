@@ -34,7 +34,7 @@ def _repeated(df: DataFrame, key: str) -> DataFrame:
 @reads_tables
 def dq_duplicate_sales(tables: RetailTables) -> DataFrame:
     """Sale ids carried by more than one sales row, with their row count."""
-    return _repeated(tables.sales, "sale_id").orderBy(F.desc("count"), "sale_id")
+    return _repeated(tables.by_sale_id().sales, "sale_id").orderBy(F.desc("count"), "sale_id")
 
 
 @reads_tables
@@ -60,7 +60,7 @@ def dq_sales_without_product(tables: RetailTables) -> DataFrame:
 
 
 def _sale_ids(tables: RetailTables) -> DataFrame:
-    return tables.sales.select("sale_id").distinct()
+    return tables.by_sale_id().sales.select("sale_id").distinct()
 
 
 @reads_tables
@@ -94,7 +94,7 @@ def dq_claim_before_sale(tables: RetailTables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_nc"))
     )
     sales = (
-        tables.sales.where(F.col("sale_date").isNotNull())
+        tables.by_sale_id().sales.where(F.col("sale_date").isNotNull())
         .groupBy("sale_id", "sale_date")
         .agg(F.count(F.lit(1)).alias("_ns"))
     )
@@ -172,6 +172,7 @@ def check_constraints(tables: RetailTables, *, id_length: int = 10) -> DataFrame
     rule shows 0. Null foreign keys are allowed and not counted.
     """
     parts = []
+    by_id = tables.by_sale_id()
     for name in TABLE_NAMES:
         df = tables.table(name)
         pk = PRIMARY_KEYS[name]
@@ -184,7 +185,7 @@ def check_constraints(tables: RetailTables, *, id_length: int = 10) -> DataFrame
             rules.append((c, "too_long", alias))
         single = df.agg(*aggs)
         repeats = (
-            df.where(F.col(pk).isNotNull())
+            by_id.table(name).where(F.col(pk).isNotNull())
             .groupBy(pk)
             .agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
@@ -195,7 +196,7 @@ def check_constraints(tables: RetailTables, *, id_length: int = 10) -> DataFrame
         for child, column, parent, parent_key in FOREIGN_KEYS:
             if child != name:
                 continue
-            parent_keys = tables.table(parent).select(F.col(parent_key).alias(column)).distinct()
+            parent_keys = by_id.table(parent).select(F.col(parent_key).alias(column)).distinct()
             alias = f"fk_missing__{column}"
             missing = (
                 df.where(F.col(column).isNotNull())
