@@ -243,7 +243,7 @@ def sales_variants(tables: RetailTables) -> DataFrame:
     has only identical rows.
     """
     row = F.struct(*[F.col(c) for c in tables.sales.columns])
-    return tables.sales.groupBy("sale_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    return tables.by_sale_id().sales.groupBy("sale_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
 
 
 @reads_tables
