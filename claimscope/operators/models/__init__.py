@@ -192,7 +192,7 @@ def propensity_features(tables: RetailTables, first_day: str, last_day: str) ->
     products = tables.dim("products").select("product_id", "category_id", "price", "launch_date")
     categories = tables.dim("categories")
     rows = (
-        tables.sales.where(F.col("sale_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+        tables.by_sale_id().sales.where(F.col("sale_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
         .join(stores, "store_id", "left")
         .join(products, "product_id", "left")
         .join(categories, "category_id", "left")
