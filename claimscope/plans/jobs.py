@@ -10,9 +10,10 @@ sale-claim table are written once and read back, which cuts their lineage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +112,17 @@ def write_results(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _shared_benchmark(tables: RetailTables, output: str) -> DataFrame:
-    return write_table(portfolio(tables), f"{output}/_portfolio_benchmark")
+def _write_analyses(module: ModuleType, names: Sequence[str], tables: RetailTables, output: str) -> DataFrame:
+    """Write the analyses `names` of `module`, which share the portfolio benchmark and the sales gathered by sale id."""
+    with tables.kept_by_sale_id() as kept:
+        bench = write_table(portfolio(kept), f"{output}/_portfolio_benchmark")
+
+        def build(name: str) -> DataFrame:
+            fn = getattr(module, name)
+            return fn(kept, benchmark=bench) if name in USES_BENCHMARK else fn(kept)
+
+        results = {name: (lambda n=name: build(n)) for name in names}
+        return write_results(tables.spark, results, output, "query_name", "row_count")
 
 
 @reads_tables
@@ -127,28 +137,14 @@ def eda_profile_job(tables: RetailTables, *, output: str | None = None) -> DataF
 def business_report_job(tables: RetailTables, *, output: str | None = None) -> DataFrame:
     """Run the fifteen business analyses with one shared portfolio benchmark and write each."""
     out = output or run_folder(tables.spark, "business_report_job")
-    bench = _shared_benchmark(tables, out)
-
-    def build(name: str) -> DataFrame:
-        fn = getattr(business, name)
-        return fn(tables, benchmark=bench) if name in USES_BENCHMARK else fn(tables)
-
-    results = {name: (lambda n=name: build(n)) for name in BUSINESS_QUERIES}
-    return write_results(tables.spark, results, out, "query_name", "row_count")
+    return _write_analyses(business, BUSINESS_QUERIES, tables, out)
 
 
 @reads_tables
 def risk_sql_job(tables: RetailTables, *, output: str | None = None) -> DataFrame:
     """Run the eleven exposure-based risk analyses against one portfolio benchmark computed once."""
     out = output or run_folder(tables.spark, "risk_sql_job")
-    bench = _shared_benchmark(tables, out)
-
-    def build(name: str) -> DataFrame:
-        fn = getattr(risk, name)
-        return fn(tables, benchmark=bench) if name in USES_BENCHMARK else fn(tables)
-
-    results = {name: (lambda n=name: build(n)) for name in RISK_QUERIES}
-    return write_results(tables.spark, results, out, "query_name", "row_count")
+    return _write_analyses(risk, RISK_QUERIES, tables, out)
 
 
 @reads_tables

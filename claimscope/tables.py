@@ -7,8 +7,11 @@ the business. Every id is text and is compared as exact text everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,6 +167,27 @@ class RetailTables:
             sales = self.sales.repartition(max(least, usual), "sale_id")
         return replace(self, sales=sales, gathered=True)
 
+    @contextmanager
+    def kept_by_sale_id(self) -> Iterator[RetailTables]:
+        """These tables with the sales of `by_sale_id` kept on the executors' disks, for jobs with many analyses.
+
+        All analyses then share one shuffle of the sales. If an id is on a large share of the
+        rows, nothing is kept.
+        """
+        by_id = self.by_sale_id()
+        if not by_id.gathered:
+            yield self
+            return
+        sales = by_id.sales.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Stored before its first use, so that each analysis finds the sales in their partitions.
+            sales.count()
+            kept = replace(by_id, sales=sales)
+            kept._gathered = kept
+            yield replace(self, _gathered=kept)
+        finally:
+            sales.unpersist()
+
     def sales_since(self, day: str) -> DataFrame:
         """Sales dated `day` (yyyy-mm-dd) or later. Reads only those years if the table is stored by year."""
         recent = F.col("sale_date") >= F.lit(day).cast("date")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.operators import business, quality, risk
+from claimscope.plans import jobs
 from claimscope.tables import SCHEMAS, TABLE_NAMES, tables_from_frames
 
 
@@ -58,3 +59,17 @@ def test_sales_are_shuffled_once(spark, fn):
     gathering = [i for i, line in enumerate(plan) if "REPARTITION_BY" in line]
     assert len(gathering) == 1
     assert not any("Aggregate" in line for line in plan[gathering[0] : gathering[0] + 3])
+
+
+def test_a_job_reads_the_sales_once_for_all_its_analyses_by_id(spark, scratch_dir):
+    tables = _tables(spark, SALES, CLAIMS)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(sale_id):
+        read.add(1)
+        return sale_id
+
+    tables.sales = tables.sales.withColumn("sale_id", F.udf(count)("sale_id"))
+    jobs.risk_sql_job(tables, output=scratch_dir)
+    # Once to see whether an id is on many rows, and once to keep them.
+    assert read.value == 2 * len(SALES)
