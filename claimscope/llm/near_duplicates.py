@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from claimscope.llm.batches import add_columns, unused_name
 from claimscope.llm.components import components
+from claimscope.llm.membership import split_by_keys
 from claimscope.llm.shingles import mix, shingles, word_hashes
 from claimscope.storage import delete_own_folder, run_folder, write_table
 
@@ -142,7 +143,7 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     pairs = write_table(pairs.distinct(), f"{folder}/pairs")
 
     met = pairs.select(F.explode(F.array("low", "high")).alias("text_id")).distinct()
-    one_each = texts.join(met, "text_id", "left_semi")
+    one_each = split_by_keys(texts, "text_id", met)[0].join(met, "text_id", "left_semi")
     cells = _per_text(one_each, "cells", pa.int32(), T.IntegerType(), short_cells)
     cells = write_table(cells.groupBy("text_id").agg(F.first("cells").alias("cells")), f"{folder}/cells")
     sides = pairs.join(cells.select(F.col("text_id").alias("high"), F.col("cells").alias("a")), "high").join(
