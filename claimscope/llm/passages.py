@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.llm.batches import SLICE_ROWS, unused_name
+from claimscope.llm.membership import split_by_keys
 from claimscope.llm.shingles import WORDS, mix, shingles, word_hashes, word_spans
 from claimscope.storage import delete_own_folder, run_folder, write_table
 
@@ -216,7 +217,8 @@ def repeated_passages(docs: DataFrame, row: str = "doc_id", text: str = "text",
         delete_own_folder(spark, f"{folder}/{done}")
 
     both = matches.select("row").unionByName(matches.select(F.col("partner").alias("row"))).distinct()
-    sequences = write_table(texts.join(both, "row").mapInArrow(_sequences, "row long, shingles array<int>"), f"{folder}/sequences")
+    compared = split_by_keys(texts, "row", both)[0].join(both, "row")
+    sequences = write_table(compared.mapInArrow(_sequences, "row long, shingles array<int>"), f"{folder}/sequences")
     start = F.greatest(F.col("piece") * PIECE - _LEAST, F.lit(0))
     piece = F.slice("shingles", start + 1, (F.col("piece") + 1) * PIECE + _LEAST - start)
     asked = matches.select(F.col("partner").alias("row"), "piece").distinct()
@@ -231,8 +233,9 @@ def repeated_passages(docs: DataFrame, row: str = "doc_id", text: str = "text",
     for done in ("matches", "sequences", "pieces"):
         delete_own_folder(spark, f"{folder}/{done}")
 
+    marked, others = split_by_keys(docs, F.col(row).cast("long"), found.select("_row"))
     own = F.struct(*docs.columns).alias("own")
-    joined = docs.select(own, F.col(row).cast("long").alias("_key"))
+    joined = marked.select(own, F.col(row).cast("long").alias("_key"))
     joined = joined.join(found, F.col("_key") == F.col("_row"), "left").select("own", "_found")
     schema = T.StructType([joined.schema["own"], T.StructField("found", T.ArrayType(PASSAGE))])
 
@@ -247,7 +250,8 @@ def repeated_passages(docs: DataFrame, row: str = "doc_id", text: str = "text",
             ]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(passages, kind)], names=["own", "found"])
 
-    return joined.mapInArrow(locate, schema).select("own.*", F.col("found").alias(name))
+    located = joined.mapInArrow(locate, schema).select("own.*", F.col("found").alias(name))
+    return located.union(others.select("*", F.lit(None).cast(T.ArrayType(PASSAGE)).alias(name)))
 
 
 def _passages(text: str, marks: list[dict]) -> list[dict] | None:
