@@ -8,10 +8,13 @@ include the root without leaving the subtree share it: one compact window
 Stretches as long as the shortest passage are described by the lowest hashes of
 several functions. Where the windows of two functions overlap, their two hashes
 together are a key that changes only every dozen words. Documents with equal keys
-are candidates, each with the lowest and the highest document that has the key.
-A candidate is compared with this partner alone, word for word where the shared
-hash says that both texts run side by side. A passage repeats if it has at least
-50 words and 80% of its shingles are at that place in the partner too.
+are candidates. First, each is compared with the lowest and the highest document that
+has the key, which is enough for most. Where that shows no lower document with the
+passage around the key, the words around it are compared with those of all others
+that have the key, and of these partners the lowest and the highest are taken too.
+Texts are compared word for word where the shared hash says that they run side by
+side. A passage repeats if it has at least 50 words and 80% of its shingles are at
+that place in the partner too.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ _LEAST = PASSAGE_WORDS - WORDS + 1
 PIECE = 256
 # How many words one text may have more or less than the other between matching places.
 SHIFT = 5
+# How far from a key's place a passage of the shortest length that includes it can reach.
+REACH = _LEAST - 1
+# How many places of a key are compared with as many others at once.
+BLOCK = 2048
 
 
 def compact_windows(ranks: np.ndarray, least: int = _LEAST, repetitive: bool = False) -> list[tuple[int, int, int]]:
@@ -183,19 +190,121 @@ PASSAGE = T.StructType(
 )
 
 
-def _matches(texts: DataFrame, folder: str) -> DataFrame:
-    """`row`, `partner`, and the `piece` of the partner to compare with at which `distances`."""
+def _pieces_to_compare(pairs: DataFrame) -> DataFrame:
+    """`row`, `partner`, and the `piece` of the partner to compare with at which `distances`.
+
+    `pairs` has `row`, the place `at` of a key in it, and in `other` the same of a partner.
+    """
+    matches = pairs.where("row != other.row").select(
+        "row", F.col("other.row").alias("partner"), F.floor(F.col("other.at") / PIECE).cast("int").alias("piece"), (F.col("other.at") - F.col("at")).alias("distance")
+    )
+    return matches.groupBy("row", "partner", "piece").agg(F.collect_set("distance").alias("distances"))
+
+
+def _matches(texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The pieces to compare each text with first, and the keys (`key`, `row`, `at`) that have more partners than these."""
+    spark = texts.sparkSession
     keys = write_table(texts.mapInArrow(_keys, "row long, key long, at int"), f"{folder}/keys")
     # The groups are stored before the join, so that Spark can split that of a very frequent key.
     holder = F.struct("row", "at")
-    groups = keys.groupBy("key").agg(F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.row < high.row")
-    shared = keys.join(write_table(groups, f"{folder}/groups"), "key")
-    other = shared.select("row", "at", F.explode(F.array("low", "high")).alias("other")).where("row != other.row")
-    matches = other.select(
-        "row", F.col("other.row").alias("partner"), F.floor(F.col("other.at") / PIECE).cast("int").alias("piece"), (F.col("other.at") - F.col("at")).alias("distance")
+    groups = keys.groupBy("key").agg(F.min(holder).alias("low"), F.max(holder).alias("high"), F.count("*").alias("n")).where("low.row < high.row")
+    groups = write_table(groups, f"{folder}/groups")
+    shared = keys.join(groups, "key")
+    matches = write_table(_pieces_to_compare(shared.select("row", "at", F.explode(F.array("low", "high")).alias("other"))), f"{folder}/matches")
+    # Of three places, each has been compared with both others.
+    crowded = write_table(keys.join(groups.where("n > 3").select("key"), "key").select("key", "row", "at"), f"{folder}/crowded")
+    for done in ("keys", "groups"):
+        delete_own_folder(spark, f"{folder}/{done}")
+    return matches, crowded
+
+
+def partners_around(asking: list[tuple[int, int, np.ndarray]], asked: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int, int, int]]:
+    """(row, at, partner, place in the partner) for the lowest and the highest partner with a passage around `at`.
+
+    Both lists have (row, at, shingles around `at`) for places that share a key.
+    """
+    side = REACH + SHIFT
+
+    def centred(places):
+        lines = np.zeros((len(places), 2 * side + 1), np.int32)
+        for line, (_, at, around) in zip(lines, places):
+            first = side - min(at, side)
+            line[first : first + len(around)] = around
+        return lines
+
+    others, rows = centred(asked), np.array([row for row, *_ in asked])
+    order = np.argsort(rows, kind="stable")
+    others, rows = others[order], rows[order]
+    found = []
+    for (row, at, _), line in zip(asking, centred(asking)):
+        own = line[SHIFT:-SHIFT]
+        marks = np.zeros((len(others), len(own)), bool)
+        for shift in range(2 * SHIFT + 1):
+            marks |= others[:, shift : shift + len(own)] == own
+        marks &= own != 0
+        near = np.flatnonzero((marks.sum(axis=1) >= SIMILARITY * _LEAST) & (rows != row))
+        sums = np.pad(marks[near].cumsum(axis=1), ((0, 0), (1, 0)))
+        near = near[(sums[:, _LEAST:] - sums[:, :-_LEAST]).max(axis=1) >= SIMILARITY * _LEAST]
+        found += [(row, at, int(rows[i]), asked[order[i]][1]) for i in dict.fromkeys(near[[0, -1]].tolist() if len(near) else ())]
+    return found
+
+
+def _around(batches):
+    """`partners_around` for each pair of blocks, whose rows (`key`, `left`, `right`, `asks`, `row`, `at`, `around`) follow each other."""
+
+    def compared(asked, asking):
+        columns = list(zip(*partners_around(asking, asked))) if asked and asking else []
+        kinds = pa.int64(), pa.int32(), pa.int64(), pa.int32()
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns or [()] * 4, kinds)], names=["row", "at", "partner", "place"])
+
+    last, sides = None, ([], [])
+    for batch in batches:
+        for *here, asks, row, at, around in zip(*(batch.column(i).to_pylist() for i in range(6)), batch.column(6)):
+            if here != last:
+                yield from compared(*sides)
+                last, sides = here, ([], [])
+            sides[asks].append((row, at, around.values.to_numpy()))
+    yield from compared(*sides)
+
+
+def _other_matches(crowded: DataFrame, verified: DataFrame, sequences: DataFrame, folder: str) -> DataFrame:
+    """The pieces of further partners, for the keys around which no lower document is known to have the text's passage.
+
+    All places of a key are compared, in pairs of blocks of bounded size.
+    """
+    later = verified.where("not first").select(F.col("row").alias("_row"), "begin", "end")
+    known = (F.col("row") == F.col("_row")) & (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("end"))
+    unsettled = write_table(crowded.join(later, known, "left_anti"), f"{folder}/unsettled")
+    blocks = lambda places, name: places.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    sizes = write_table(blocks(unsettled, "lefts").join(blocks(crowded, "rights"), "key"), f"{folder}/sizes")
+    spread = lambda count: F.pmod(F.xxhash64("row", "at"), F.col(count)).cast("int")
+    all_of = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asked = crowded.join(sizes, "key").select("key", all_of("lefts").alias("left"), spread("rights").alias("right"), F.lit(False).alias("asks"), "row", "at")
+    asking = unsettled.join(sizes, "key").select("key", spread("lefts").alias("left"), all_of("rights").alias("right"), F.lit(True).alias("asks"), "row", "at")
+    start = F.greatest(F.col("at") - REACH - SHIFT, F.lit(0))
+    around = F.slice("shingles", start + 1, F.col("at") + REACH + SHIFT + 1 - start).alias("around")
+    pair = ["key", "left", "right"]
+    placed = asked.unionByName(asking).join(sequences, "row").select(*pair, "asks", "row", "at", around)
+    near = placed.repartition(*pair).sortWithinPartitions(*pair).mapInArrow(_around, "row long, at int, partner long, place int")
+    other = F.struct(F.col("partner").alias("row"), F.col("place").alias("at"))
+    ends = near.groupBy("row", "at").agg(F.array(F.min(other), F.max(other)).alias("ends"))
+    return write_table(_pieces_to_compare(ends.select("row", "at", F.explode("ends").alias("other"))), f"{folder}/other-matches")
+
+
+def _compare(matches: DataFrame, sequences: DataFrame, folder: str) -> DataFrame:
+    """The passages (`row`, `begin`, `end`, `first`) in shingles that the texts of `matches` have in common."""
+    start = F.greatest(F.col("piece") * PIECE - _LEAST, F.lit(0))
+    piece = F.slice("shingles", start + 1, (F.col("piece") + 1) * PIECE + _LEAST - start)
+    asked = matches.select(F.col("partner").alias("row"), "piece").distinct()
+    pieces = asked.join(sequences, "row").select(F.col("row").alias("partner"), "piece", piece.alias("shingles"))
+    pieces = write_table(pieces, f"{folder}/pieces")
+    sent = matches.join(pieces, ["partner", "piece"]).groupBy("row").agg(
+        F.collect_list(F.struct("partner", "piece", "shingles", "distances")).alias("matches")
     )
-    matches = matches.groupBy("row", "partner", "piece").agg(F.collect_set("distance").alias("distances"))
-    return write_table(matches, f"{folder}/matches")
+    compared = sequences.join(sent, "row").mapInArrow(_verified, "row long, begin int, end int, first boolean")
+    verified = write_table(compared.distinct(), f"{folder}/verified")
+    delete_own_folder(matches.sparkSession, f"{folder}/pieces")
+    return verified
 
 
 def repeated_passages(docs: DataFrame, row: str = "doc_id", text: str = "text", name: str = "passages") -> DataFrame:
@@ -212,25 +321,17 @@ def repeated_passages(docs: DataFrame, row: str = "doc_id", text: str = "text",
     folder = run_folder(spark, "passages")
     docs = docs.drop(name)
     texts = docs.where(F.col(row).isNotNull()).select(F.col(row).cast("long").alias("row"), F.col(text).alias("text"))
-    matches = _matches(texts, folder)
-    for done in ("keys", "groups"):
-        delete_own_folder(spark, f"{folder}/{done}")
-
+    matches, crowded = _matches(texts, folder)
     both = matches.select("row").unionByName(matches.select(F.col("partner").alias("row"))).distinct()
     compared = split_by_keys(texts, "row", both)[0].join(both, "row")
     sequences = write_table(compared.mapInArrow(_sequences, "row long, shingles array<int>"), f"{folder}/sequences")
-    start = F.greatest(F.col("piece") * PIECE - _LEAST, F.lit(0))
-    piece = F.slice("shingles", start + 1, (F.col("piece") + 1) * PIECE + _LEAST - start)
-    asked = matches.select(F.col("partner").alias("row"), "piece").distinct()
-    pieces = asked.join(sequences, "row").select(F.col("row").alias("partner"), "piece", piece.alias("shingles"))
-    pieces = write_table(pieces, f"{folder}/pieces")
-    sent = matches.join(pieces, ["partner", "piece"]).groupBy("row").agg(
-        F.collect_list(F.struct("partner", "piece", "shingles", "distances")).alias("matches")
-    )
-    verified = sequences.join(sent, "row").mapInArrow(_verified, "row long, begin int, end int, first boolean").distinct()
+    verified = _compare(matches, sequences, f"{folder}/first")
+    rest = _other_matches(crowded, verified, sequences, folder)
+    if not rest.isEmpty():
+        verified = verified.unionByName(_compare(rest, sequences, f"{folder}/others")).distinct()
     found = verified.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("begin", "end", "first")).alias("_found"))
     found = write_table(found, f"{folder}/found")
-    for done in ("matches", "sequences", "pieces"):
+    for done in ("matches", "crowded", "unsettled", "sizes", "other-matches", "sequences", "first", "others"):
         delete_own_folder(spark, f"{folder}/{done}")
 
     marked, others = split_by_keys(docs, F.col(row).cast("long"), found.select("_row"))

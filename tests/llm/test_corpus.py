@@ -164,6 +164,17 @@ def test_passages_are_compared_with_one_partner(spark):
     ]
 
 
+def test_passages_that_only_middle_documents_share(spark):
+    # Made-up texts. All have both parts, but only the middle ones have them side by side, which makes a passage.
+    x, y = prose(1380, 25), prose(1381, 26)
+    texts = [" ".join([*prose(600 + i, 60), *x, *prose(700 + i, gap), *y, *prose(750 + i, 60)]) for i, gap in enumerate((7, 0, 0, 13))]
+    keys = [set(passages.passage_keys(passages._sequence(text))[0].tolist()) for text in texts]
+    assert keys[1] & keys[2] and keys[1] & keys[2] <= keys[0] & keys[3]
+    found = {r.doc_id: r.passages for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    shared = " ".join([*x, *y])
+    assert [[(texts[i][p.begin : p.end], p.first) for p in found[i] or ()] for i in range(4)] == [[], [(shared, True)], [(shared, False)], []]
+
+
 def test_edited_and_repetitive_passages(spark):
     base = prose(30, 400)
     edited = [w if i % 50 else "edited" for i, w in enumerate(base)]
