@@ -173,6 +173,8 @@ def test_passages_that_only_middle_documents_share(spark):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(documents(spark, texts)).collect()}
     shared = " ".join([*x, *y])
     assert [[(texts[i][p.begin : p.end], p.first) for p in found[i] or ()] for i in range(4)] == [[], [(shared, True)], [(shared, False)], []]
+    cut = {r.doc_id: r.text for r in passages.cut_repeated_passages(spark, documents(spark, texts)).collect()}
+    assert [cut[i] == texts[i] for i in range(4)] == [True, True, False, True] and shared not in cut[2]
 
 
 def test_edited_and_repetitive_passages(spark):
