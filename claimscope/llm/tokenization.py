@@ -203,15 +203,24 @@ class WordTokenizer:
             for part in parts
         )
 
+
+class TokenLabels:
+    """The text of each token id in such a file, which is all that decoding needs."""
+
+    def __init__(self, source: str):
+        spec = json.loads(source)
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.labels = {i: t for t, i in (spec["model"]["vocab"] | added).items()}
+
     def decode(self, packed: bytes | None) -> str:
         """The labels of the arcs taken, with a space between two."""
         return " ".join(map(self.labels.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
-def _tokenizer(df: DataFrame, path: str):
-    """A function that gives each task the tokenizer of file `path`, which only the driver needs to read."""
+def _from_file(df: DataFrame, path: str, kind: type):
+    """A function that gives each task a `kind` made from the file `path`, which only the driver needs to read."""
     source = df.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: WordTokenizer(source.value)
+    return lambda: kind(source.value)
 
 
 def encode(docs: DataFrame, path: str, text: str = "text", tokens: str = "tokens", keep: list[str] | None = None) -> DataFrame:
@@ -221,7 +230,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", tokens: str = "tokens
     is already named `tokens` is replaced. `keep` limits the columns carried
     over. `path` is a tokenizer file in the JSON format of `tokenizers`.
     """
-    make = _tokenizer(docs, path)
+    make = _from_file(docs, path, WordTokenizer)
 
     def start():
         tokenizer = make()
@@ -232,11 +241,11 @@ def encode(docs: DataFrame, path: str, text: str = "text", tokens: str = "tokens
 
 def decode(docs: DataFrame, path: str, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
     """`docs` with a text column `text`, decoded from the ids in column `tokens` (null: empty text)."""
-    make = _tokenizer(docs, path)
+    make = _from_file(docs, path, TokenLabels)
 
     def start():
-        tokenizer = make()
-        return lambda packed: [pa.array([tokenizer.decode(x) for x in packed], pa.string())]
+        labels = make()
+        return lambda packed: [pa.array([labels.decode(x) for x in packed], pa.string())]
 
     return add_columns(docs, tokens, T.StructType([T.StructField(text, T.StringType())]), start)
 

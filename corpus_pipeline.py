@@ -14,9 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscope.llm import decontamination, near_duplicates, passages, quality, tokenization
 from claimscope.storage import run_folder, write_table
 
+# How many documents Spark sends to Python at once. Its default of 10,000 rows takes tens of megabytes for whole texts, several
+# times over in each task.
+BATCH_ROWS = 1000
+
+
+def send_few_rows(spark: SparkSession) -> None:
+    """Let this session send at most `BATCH_ROWS` rows to Python at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(setting))
+    if rows <= 0 or rows > BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short, repetitive or unlike their language."""
+    send_few_rows(spark)
     return quality.keep_good_documents(spark, docs)
 
 
@@ -37,6 +50,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `tokens` (packed token ids) and `decoded`, the text that they stand for."""
+    send_few_rows(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return tokenization.decode(tokenization.encode(docs, path), path)
 
